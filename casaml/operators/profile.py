@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -121,13 +122,15 @@ def box_stats(long: DataFrame, value: str = "value") -> DataFrame:
     return out.select("column", "level", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
-def pairwise_pearson(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str, int, float | None]]:
-    """Pearson correlation of every ordered pair of columns with pairwise deletion of NULLs.
+def pairwise_sums(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
+    """Pairwise-deleted sums for every ordered pair of columns ``(a, b)``, over the rows where
+    both are non-NULL: ``n``, ``sa`` (sum of a), ``saa`` (sum of a^2) and ``sab`` (sum of a*b).
+    Values are centred on each column's mean first, which keeps the sums well conditioned.
 
     One distributed pass builds the second-moment matrix of ``[x, x^2, present]`` per column
-    (values centred on their mean, zeroed where NULL): its entries are exactly the pairwise
-    counts, sums, sums of squares and cross-products. Spark computes it with BLAS on executors
-    (``Correlation`` plus ``Summarizer``); the driver only turns the small matrix into rows.
+    (centred values, zeroed where NULL); its entries are exactly these pairwise sums. Spark
+    computes it with BLAS on executors (``Summarizer`` and ``Correlation``); the driver only
+    holds the small ``3p x 3p`` matrix.
     """
     p = len(cols)
     means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
@@ -139,15 +142,11 @@ def pairwise_pearson(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str,
     names = [f"x{i}" for i in range(p)] + [f"s{i}" for i in range(p)] + [f"m{i}" for i in range(p)]
     vec = VectorAssembler(inputCols=names, outputCol="v").transform(df.select(parts)).select("v")
     gram = second_moments(vec, "v")
-    out = []
-    for a in range(p):
-        for b in range(p):
-            n = int(round(float(gram[2 * p + a, 2 * p + b])))
-            sa, sb = float(gram[a, 2 * p + b]), float(gram[b, 2 * p + a])
-            saa, sbb = float(gram[p + a, 2 * p + b]), float(gram[p + b, 2 * p + a])
-            sab = float(gram[a, b])
-            out.append((cols[a], cols[b], n, _pearson(n, sa, sb, saa, sbb, sab)))
-    return out
+    if gram.size == 0:
+        gram = np.zeros((3 * p, 3 * p))
+    x, sq, m = slice(0, p), slice(p, 2 * p), slice(2 * p, 3 * p)
+    centre = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
+    return {"n": np.rint(gram[m, m]), "sa": gram[x, m], "saa": gram[sq, m], "sab": gram[x, x], "centre": centre}
 
 
 def _pearson(n, sa, sb, saa, sbb, sab):
@@ -161,48 +160,73 @@ def _pearson(n, sa, sb, saa, sbb, sab):
     return float(max(-1.0, min(1.0, r)))
 
 
-def second_moments(vectors: DataFrame, col: str) -> np.ndarray:
-    """``sum(v v^T)`` over all rows of a vector column, computed on executors.
-
-    Built from the covariance (``Correlation`` scaled by ``Summarizer`` standard deviations) and
-    the means, both one-pass JVM aggregates; constant slots get zero covariance.
-    """
-    summary = vectors.select(Summarizer.metrics("mean", "variance", "count").summary(F.col(col)).alias("s")).first()["s"]
-    n = float(summary["count"])
-    if n == 0:
-        size = vectors.schema[col].metadata.get("ml_attr", {}).get("num_attrs", 0)
-        return np.zeros((size, size))
-    mean = summary["mean"].toArray()
-    std = np.sqrt(np.maximum(summary["variance"].toArray(), 0.0))
-    if n > 1:
-        corr = Correlation.corr(vectors, col, "pearson").first()[0].toArray()
-        corr = np.nan_to_num(corr, nan=0.0)
-        cov = corr * np.outer(std, std) * ((n - 1) / n)
-    else:
-        cov = np.zeros((len(mean), len(mean)))
-    return n * (cov + np.outer(mean, mean))
+def pairwise_pearson(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str, int, float | None]]:
+    """Pearson correlation of every ordered pair of columns with pairwise deletion of NULLs;
+    NULL when fewer than two rows remain or either side is constant over them."""
+    s = pairwise_sums(df, cols)
+    out = []
+    for a in range(len(cols)):
+        for b in range(len(cols)):
+            n = int(s["n"][a, b])
+            r = _pearson(n, float(s["sa"][a, b]), float(s["sa"][b, a]), float(s["saa"][a, b]),
+                         float(s["saa"][b, a]), float(s["sab"][a, b]))
+            out.append((cols[a], cols[b], n, 1.0 if a == b and r is not None else r))
+    return out
 
 
 def target_moments(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Per column x against ``target`` y, over rows where both are non-NULL: ``(feature, n, slope,
-    intercept, r2, corr)`` of the least-squares line ``y = intercept + slope x``. NULL when x is
-    constant or fewer than two rows remain. One aggregate over all columns."""
-    y = F.col(target).cast("double")
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs.append(F.struct(F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
-                             F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
-                             F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my")).alias(c))
-    long = df.agg(*aggs).unpivot([], list(cols), "feature", "m")
-    sxx, syy, sxy = F.col("m.sxx"), F.col("m.syy"), F.col("m.sxy")
-    ok = (F.col("m.n") >= 2) & (sxx > 0)
-    slope = F.when(ok, F.try_divide(sxy, sxx))
-    return long.select(
-        "feature", F.col("m.n").alias("n"), slope.alias("slope"),
-        F.when(ok, F.col("m.my") - slope * F.col("m.mx")).alias("intercept"),
-        F.when(ok & (syy > 0), F.try_divide(sxy * sxy, sxx * syy)).alias("r2"),
-        F.when(ok & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy))).alias("corr"))
+    intercept, r2, corr)`` of the least-squares line ``y = intercept + slope x``; NULL when x is
+    constant or fewer than two rows remain. One pass for all columns (see :func:`pairwise_sums`)."""
+    allc = list(cols) + [target]
+    s = pairwise_sums(df, allc)
+    t = len(cols)
+    rows = []
+    for i, c in enumerate(cols):
+        n = int(s["n"][i, t])
+        sx, sy = float(s["sa"][i, t]), float(s["sa"][t, i])
+        sxx, syy, sxy = float(s["saa"][i, t]), float(s["saa"][t, i]), float(s["sab"][i, t])
+        slope = intercept = r2 = corr = None
+        if n >= 2:
+            vxx, vyy, cxy = sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n
+            if vxx > 1e-12 * max(sxx, 1e-300):
+                slope = cxy / vxx
+                mx = sx / n + float(s["centre"][i])
+                my = sy / n + float(s["centre"][t])
+                intercept = my - slope * mx
+                if vyy > 1e-12 * max(syy, 1e-300):
+                    corr = float(max(-1.0, min(1.0, cxy / math.sqrt(vxx * vyy))))
+                    r2 = corr * corr
+        rows.append((c, n, slope, intercept, r2, corr))
+    return df.sparkSession.createDataFrame(
+        rows, "feature string, n bigint, slope double, intercept double, r2 double, corr double")
+
+
+def moments(vectors: DataFrame, col: str) -> tuple[float, np.ndarray, np.ndarray]:
+    """``(n, mean, population covariance)`` of a vector column, from one-pass JVM aggregates
+    (``Summarizer`` and ``Correlation``); constant slots get zero covariance."""
+    vectors = vectors.select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = vectors.select(Summarizer.metrics("mean", "variance", "count").summary(F.col(col)).alias("s")).first()["s"]
+        n = float(summary["count"])
+        if n == 0:
+            return 0.0, np.zeros(0), np.zeros((0, 0))
+        mean = summary["mean"].toArray()
+        std = np.sqrt(np.maximum(summary["variance"].toArray(), 0.0))
+        if n > 1:
+            corr = np.nan_to_num(Correlation.corr(vectors, col, "pearson").first()[0].toArray(), nan=0.0)
+            cov = corr * np.outer(std, std) * ((n - 1) / n)
+        else:
+            cov = np.zeros((len(mean), len(mean)))
+        return n, mean, cov
+    finally:
+        vectors.unpersist()
+
+
+def second_moments(vectors: DataFrame, col: str) -> np.ndarray:
+    """``sum(v v^T)`` over all rows of a vector column, computed on executors."""
+    n, mean, cov = moments(vectors, col)
+    return n * (cov + np.outer(mean, mean))
 
 
 def density_grid(long: DataFrame, bins: int = 20) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are verbatim copies.
+def distinct_by_key(df: DataFrame, key: str, copies_are_verbatim: bool = True) -> DataFrame:
+    """One row per key.
 
-    Planned as a hash aggregate with a map-side partial step, so a key repeated many times is
-    collapsed before the shuffle and never lands whole in one task.
+    When rows sharing a key are verbatim copies, whole-row ``distinct`` gives exactly one row per
+    key and plans as a key-only hash aggregate (no per-column buffers, so it stays in generated
+    code) with a map-side partial step: a row repeated many times collapses before the shuffle
+    and never lands whole in one task. Otherwise an arbitrary row per key is kept.
     """
-    return df.dropDuplicates([key])
+    return df.distinct() if copies_are_verbatim else df.dropDuplicates([key])
 
 
 def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
