@@ -61,14 +61,14 @@ def linear_pipeline(roles: ColumnRoles) -> Pipeline:
     ])
 
 
-def tree_pipeline(roles: ColumnRoles, max_categories: int = 20) -> Pipeline:
+def tree_pipeline(roles: ColumnRoles, max_categories: int = 20, scale: bool = True) -> Pipeline:
     cats = list(roles.categorical)
-    return Pipeline(stages=[
+    stages = [
         string_indexer(cats),
         VectorAssembler(inputCols=list(roles.continuous) + [index_col(c) for c in cats], outputCol=FEATURES),
         VectorIndexer(inputCol=FEATURES, outputCol=INDEXED, maxCategories=max_categories, handleInvalid="keep"),
-        range_scaler(INDEXED),
-    ])
+    ]
+    return Pipeline(stages=stages + [range_scaler(INDEXED)] if scale else stages)
 
 
 def encoder_columns(model: PipelineModel) -> list[str]:
@@ -95,9 +95,9 @@ class SlotLayout:
     level: tuple[str | None, ...]
 
 
-def level_labels(model: PipelineModel) -> dict[str, list[str]]:
-    """Fitted levels per categorical column, index order."""
-    indexer: StringIndexerModel = stage_of(model, StringIndexerModel)
+def level_labels(model) -> dict[str, list[str]]:
+    """Fitted levels per categorical column, index order (from a pipeline or an indexer)."""
+    indexer: StringIndexerModel = model if isinstance(model, StringIndexerModel) else stage_of(model, StringIndexerModel)
     return dict(zip(indexer.getInputCols(), indexer.labelsArray))
 
 
@@ -116,7 +116,7 @@ def tree_layout(roles: ColumnRoles) -> SlotLayout:
     return SlotLayout(tuple(names), tuple(names), tuple([None] * len(names)))
 
 
-def level_index_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def level_index_frame(spark: SparkSession, model) -> DataFrame:
     """``(column, level, index)`` of a fitted indexer, plus ``(column, NULL, k)`` for the bucket
     that takes NULL and unseen levels."""
     rows = []
@@ -126,7 +126,7 @@ def level_index_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "column string, level string, index int")
 
 
-def one_hot_frame(encoded: DataFrame, key: str, model: PipelineModel) -> DataFrame:
+def one_hot_frame(encoded: DataFrame, key: str, model) -> DataFrame:
     """``(key, column, width, slot)`` per row and categorical: the one-hot width and the hot slot,
     NULL when the value is NULL or unseen (an all-zero vector)."""
     labels = level_labels(model)

@@ -68,12 +68,14 @@ def tuning_grid(regs=(0.05, 0.09, 0.5, 2.0), l1_ratios=(0.0, 0.5, 1.0), max_iter
     return [(float(r), float(a), int(m)) for r in regs for a in l1_ratios for m in max_iters]
 
 
-def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: int = 5, parallelism: int = 4,
+def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: int = 5, parallelism: int = 1,
                    features: str = SCALED) -> list[tuple[float, float, int, float]]:
     """Mean held-out RMSE of every ``(reg, l1_ratio, max_iter)`` setting over the given folds.
 
     ``fold_col`` assigns rows to folds (a hash of the key, so folds do not change with
-    partitioning). Fits of different settings run concurrently, ``parallelism`` at a time.
+    partitioning). Each fold's training and validation frames are cached by the validator. Fits
+    run one at a time by default: concurrent fits from driver threads can race on the session's
+    execution-id bookkeeping in this Spark line, and each fit is already a distributed pass.
     """
     lr = elastic_net(label, features=features)
     grid = [{lr.regParam: r, lr.elasticNetParam: a, lr.maxIter: m} for r, a, m in settings]

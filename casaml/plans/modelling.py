@@ -302,25 +302,32 @@ def evaluate_neighbourhood_baseline(spark: SparkSession, base_dir: str) -> DataF
 
 # Fitted encoder parameters, read back as tables.
 
+def _indexed_split(spark, base_dir):
+    """Prepared sales with their split, the roles, and the level indexer fitted on the train
+    split (the only encoder stage these reports need)."""
+    split_df = split_prepared_sales(spark, base_dir)
+    roles = roles_for(split_df.drop(SPLIT))
+    train = split_df.where(F.col(SPLIT) == "train")
+    return split_df, roles, train, encoding.string_indexer(list(roles.categorical)).fit(train)
+
+
 def string_index_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level-to-index maps of every categorical feature, fitted on the train split."""
-    split_df, _, _, encoders = _fitted_split(spark, base_dir)
-    split_df.unpersist()
-    return encoding.level_index_frame(spark, encoders)
+    _, _, _, indexer = _indexed_split(spark, base_dir)
+    return encoding.level_index_frame(spark, indexer)
 
 
 def one_hot_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hot slot (or none) of every sale's categorical values under the fitted encoding."""
-    split_df, _, _, encoders = _fitted_split(spark, base_dir)
-    split_df.unpersist()
-    indexer = encoding.stage_of(encoders, encoding.StringIndexerModel)
-    return encoding.one_hot_frame(indexer.transform(split_df), housing.KEY, encoders)
+    split_df, _, _, indexer = _indexed_split(spark, base_dir)
+    return encoding.one_hot_frame(indexer.transform(split_df), housing.KEY, indexer)
 
 
 def vector_index_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tree encoding's category maps: categorical slots and the codes of their values."""
-    split_df, roles, _, encoders = _fitted_split(spark, base_dir, "tree")
-    split_df.unpersist()
+    split_df = split_prepared_sales(spark, base_dir)
+    roles = roles_for(split_df.drop(SPLIT))
+    encoders = encoding.tree_pipeline(roles, scale=False).fit(split_df.where(F.col(SPLIT) == "train"))
     return encoding.vector_index_frame(spark, encoders, encoding.tree_layout(roles))
 
 
@@ -333,12 +340,13 @@ def robust_scale_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _slot_moments(spark, base_dir):
-    split_df, roles, train, encoders = _fitted_split(spark, base_dir)
+    split_df, roles, train, indexer = _indexed_split(spark, base_dir)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        layout = encoding.linear_layout(roles, encoding.level_labels(encoders))
+        layout = encoding.linear_layout(roles, encoding.level_labels(indexer))
         return _eager(spark, encoding.slot_moments(train, housing.LABEL, roles, layout))
     finally:
-        split_df.unpersist()
+        train.unpersist()
 
 
 def univariate_select_slots(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:

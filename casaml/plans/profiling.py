@@ -216,13 +216,13 @@ def neighbourhood_price_quantiles_approx(spark: SparkSession, base_dir: str) ->
 
 
 def level_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct levels (HyperLogLog++, 1% relative error) per string column of sales
-    and listings."""
+    """Estimated distinct levels (HyperLogLog++, 2% relative standard error) per string column of sales
+    and listings. The values are unpivoted so each column keeps one sketch in a keyed
+    aggregate (merged map-side), instead of one very wide aggregation buffer."""
     frames = []
     for table in ("house_sales", "house_listings"):
         df = read_table(spark, base_dir, table)
-        cols = string_columns(df)
-        wide = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols])
-        frames.append(wide.unpivot([], cols, "column", "approx_distinct")
+        long = unpivot_columns(df, [], string_columns(df), variable="column", value="level")
+        frames.append(long.groupBy("column").agg(F.approx_count_distinct("level", 0.02).alias("approx_distinct"))
                       .select(F.lit(table).alias("table"), "column", "approx_distinct"))
     return reduce(DataFrame.unionByName, frames)
