@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -70,6 +71,8 @@ def _norm(v, digits):
         return round(v, digits)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
