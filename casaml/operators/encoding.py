@@ -9,18 +9,25 @@ Two MLlib pipelines turn prepared rows into model input:
   categories, then the same range scaling.
 
 Each encoder is a single multi-column stage, so fitting costs one pass per stage rather than one
-per column. The helpers below read fitted parameters (level lists, category maps, ranges) back as
-small DataFrames.
+per column. For the linear encoding the interquartile ranges come from aggregates instead of a
+per-slot sketch over the assembled vectors: continuous slots use ``percentile_approx`` (relative
+rank error 1e-4) and a one-hot slot, being the indicator of one level, has its quartiles fixed
+exactly by that level's count. The division is then an ``ElementwiseProduct`` stage, so the fitted
+pipeline saves and loads like any other. The helpers below read fitted parameters (level lists,
+category maps, ranges) back as small DataFrames.
 """
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (OneHotEncoder, RobustScaler, StringIndexer, StringIndexerModel, VectorAssembler,
-                                VectorIndexer, VectorIndexerModel)
+from pyspark.ml.feature import (ElementwiseProduct, OneHotEncoder, RobustScaler, StringIndexer, StringIndexerModel,
+                                VectorAssembler, VectorIndexer, VectorIndexerModel)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +58,46 @@ def range_scaler(input_col: str) -> RobustScaler:
                         lower=0.25, upper=0.75, relativeError=0.001)
 
 
-def linear_pipeline(roles: ColumnRoles) -> Pipeline:
+def indicator_quartile_range(count: int, rows: int) -> float:
+    """Interquartile range of a 0/1 column with ``count`` ones among ``rows`` (quartile q is the
+    value at rank ``ceil(q * rows)`` of the sorted column, zeros first)."""
+    zeros = rows - count
+
+    def quantile(q):
+        return 0.0 if max(1, math.ceil(q * rows)) <= zeros else 1.0
+
+    return quantile(0.75) - quantile(0.25)
+
+
+def linear_slot_ranges(train: DataFrame, roles: ColumnRoles, labels: dict[str, list[str]],
+                       accuracy: int = 10000) -> list[float]:
+    """Interquartile range of every linear slot over ``train`` (continuous columns, then each
+    categorical's one-hot slots), from two aggregates."""
+    rows = train.count()
+    cont = list(roles.continuous)
+    quart = train.agg(*[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(c)
+                        for c in cont]).first() if cont else {}
+    out = [float(quart[c][1] - quart[c][0]) if quart[c] is not None else 0.0 for c in cont]
+    long = unpivot_columns(train, [], list(roles.categorical), variable="column", value="level")
+    counts = {(r["column"], r["level"]): r["n"] for r in
+              long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for c in roles.categorical:
+        out.extend(indicator_quartile_range(counts.get((c, lv), 0), rows) for lv in labels[c])
+    return out
+
+
+def fit_linear_encoders(train: DataFrame, roles: ColumnRoles) -> PipelineModel:
+    """Fit the linear encoding on ``train``: level indexer, one-hot slots, assembly, and division of
+    every slot by its interquartile range (0 when the range is 0)."""
     cats = list(roles.categorical)
-    return Pipeline(stages=[
-        string_indexer(cats),
-        OneHotEncoder(inputCols=[index_col(c) for c in cats], outputCols=[onehot_col(c) for c in cats], dropLast=True),
-        VectorAssembler(inputCols=list(roles.continuous) + [onehot_col(c) for c in cats], outputCol=FEATURES),
-        range_scaler(FEATURES),
-    ])
+    indexer = string_indexer(cats).fit(train)
+    onehot = OneHotEncoder(inputCols=[index_col(c) for c in cats], outputCols=[onehot_col(c) for c in cats],
+                           dropLast=True).fit(indexer.transform(train))
+    assembler = VectorAssembler(inputCols=list(roles.continuous) + [onehot_col(c) for c in cats], outputCol=FEATURES)
+    ranges = linear_slot_ranges(train, roles, level_labels(indexer))
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense([1.0 / r if r > 0 else 0.0 for r in ranges]),
+                                inputCol=FEATURES, outputCol=SCALED)
+    return PipelineModel(stages=[indexer, onehot, assembler, scaler])
 
 
 def tree_pipeline(roles: ColumnRoles, max_categories: int = 20, scale: bool = True) -> Pipeline:
@@ -148,10 +187,8 @@ def vector_index_frame(spark: SparkSession, model: PipelineModel, layout: SlotLa
     return spark.createDataFrame(rows, "slot int, feature string, value double, code int")
 
 
-def scale_factor_frame(spark: SparkSession, model: PipelineModel, layout: SlotLayout) -> DataFrame:
-    """``(slot, feature, iqr, zeroed)``: the fitted interquartile range of every slot."""
-    scaler = model.stages[-1]
-    ranges = scaler.range.toArray()
+def scale_factor_frame(spark: SparkSession, ranges: Sequence[float], layout: SlotLayout) -> DataFrame:
+    """``(slot, feature, iqr, zeroed)``: the interquartile range of every slot."""
     rows = [(i, layout.feature[i], float(r), bool(r == 0.0)) for i, r in enumerate(ranges)]
     return spark.createDataFrame(rows, "slot int, feature string, iqr double, zeroed boolean")
 

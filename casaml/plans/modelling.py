@@ -63,8 +63,9 @@ def guard(prepared: DataFrame, cols=None) -> None:
 
 
 def fit_encoders(train: DataFrame, roles: ColumnRoles, kind: str = "linear") -> PipelineModel:
-    pipeline = encoding.linear_pipeline(roles) if kind == "linear" else encoding.tree_pipeline(roles)
-    return pipeline.fit(train)
+    if kind == "linear":
+        return encoding.fit_linear_encoders(train, roles)
+    return encoding.tree_pipeline(roles).fit(train)
 
 
 def fit_price_model(split_df: DataFrame, reg: float = 0.3, l1_ratio: float = 0.8, max_iter: int = 10) -> PriceModel:
@@ -332,11 +333,16 @@ def vector_index_maps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def robust_scale_factors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted interquartile range of every linear slot, and which slots it zeroes."""
-    split_df, roles, _, encoders = _fitted_split(spark, base_dir)
-    split_df.unpersist()
-    layout = encoding.linear_layout(roles, encoding.level_labels(encoders))
-    return encoding.scale_factor_frame(spark, encoders, layout)
+    """The interquartile range of every linear slot on the train split, and which slots the
+    scaling zeroes."""
+    _, roles, train, indexer = _indexed_split(spark, base_dir)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labels = encoding.level_labels(indexer)
+        ranges = encoding.linear_slot_ranges(train, roles, labels)
+    finally:
+        train.unpersist()
+    return encoding.scale_factor_frame(spark, ranges, encoding.linear_layout(roles, labels))
 
 
 def _slot_moments(spark, base_dir):
