@@ -1,4 +1,4 @@
-"""CSV round trips of the sales table in the source's file dialect."""
+"""CSV round trips of the sales table in the house files' CSV dialect."""
 
 from __future__ import annotations
 

@@ -168,7 +168,7 @@ def test_listing_price_stream_matches_batch_scoring(spark, small_dir):
     streaming.run_listing_prices(spark, path, model_dir, sink, checkpoint)
     again = {r["id"]: r for r in streaming.current_listing_prices(spark, sink).collect()}
     assert got == again
-    # Batch reference: latest accepted version per payload id, scored with the same saved model.
+    # Batch equivalent: latest accepted version per payload id, scored with the same saved model.
     parsed = feed_source.accepted(feed.ingest_listing_feed(spark, small_dir))
     latest = feed_source.latest_per_key(parsed.drop("payload", "listing_id", "topic_partition", "listed_at"), "id")
     model = modelling_metrics.load_price_model(model_dir)
