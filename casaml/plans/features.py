@@ -166,6 +166,14 @@ def unpivot_categoricals(spark: SparkSession, base_dir: str) -> DataFrame:
     return unpivot_columns(sales, [housing.KEY], string_columns(sales))
 
 
+UNPIVOT_CATEGORICALS_SQL = _SALES + " UNION ALL ".join(
+    f"SELECT id, '{c}' AS variable, {c} AS value FROM sales" for c in housing.STRING_ATTRIBUTES)
+
+FILL_DISCOVERED_COLUMNS_SQL = _SALES + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", (SELECT count(*) FROM sales WHERE {c} IS NULL) AS sales_nulls_filled "
+    f"WHERE EXISTS (SELECT 1 FROM house_listings WHERE {c} IS NULL)" for c in housing.INTEGER_ATTRIBUTES)
+
+
 def column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical and continuous roles over the prepared sales schema."""
     prepared = housing.prepared_sales(spark, base_dir)

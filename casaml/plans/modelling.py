@@ -288,6 +288,22 @@ def elastic_net_one_feature(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "n bigint, slope double, intercept double, rmse double, r2 double")
 
 
+_TRAIN = "(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0) < 0.8"
+
+ELASTIC_NET_ONE_FEATURE_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM house_sales),
+t AS (SELECT CAST(gr_liv_area + coalesce(total_bsmt_sf, 0) AS DOUBLE) AS x, CAST(sale_price AS DOUBLE) AS y
+      FROM s WHERE {_TRAIN}),
+m AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, stddev_pop(x) AS sx, stddev_pop(y) AS sy,
+             covar_pop(x, y) AS c FROM t WHERE x IS NOT NULL AND y IS NOT NULL),
+f AS (SELECT n, mx, my, sign(c / sx) * greatest(abs(c / sx) - 0.3 * 0.8, 0) / (1 + 0.3 * 0.2 / sy) / sx AS slope FROM m)
+SELECT f.n, f.slope, f.my - f.slope * f.mx AS intercept,
+       sqrt(avg(power(t.y - (f.my - f.slope * f.mx + f.slope * t.x), 2))) AS rmse,
+       1 - sum(power(t.y - (f.my - f.slope * f.mx + f.slope * t.x), 2)) / (count(*) * var_pop(t.y)) AS r2
+FROM t, f WHERE t.x IS NOT NULL AND t.y IS NOT NULL GROUP BY f.n, f.slope, f.my, f.mx
+"""
+
+
 def evaluate_neighbourhood_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE and R² on the holdout of predicting each sale by its neighbourhood's mean train price
     (the overall train mean for a neighbourhood without train prices)."""
@@ -304,6 +320,17 @@ def evaluate_neighbourhood_baseline(spark: SparkSession, base_dir: str) -> DataF
     return models.regression_metrics(pred, "y")
 
 
+NEIGHBOURHOOD_BASELINE_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM house_sales),
+t AS (SELECT * FROM s WHERE {_TRAIN}), h AS (SELECT * FROM s WHERE NOT ({_TRAIN})),
+m AS (SELECT neighborhood, avg(CAST(sale_price AS DOUBLE)) AS mp FROM t GROUP BY neighborhood),
+p AS (SELECT CAST(h.sale_price AS DOUBLE) AS y, coalesce(m.mp, (SELECT avg(CAST(sale_price AS DOUBLE)) FROM t)) AS yhat
+      FROM h LEFT JOIN m ON h.neighborhood IS NOT DISTINCT FROM m.neighborhood WHERE h.sale_price IS NOT NULL)
+SELECT count(*) AS rows, sqrt(avg(power(y - yhat, 2))) AS rmse,
+       1 - sum(power(y - yhat, 2)) / (count(*) * var_pop(y)) AS r2 FROM p
+"""
+
+
 # Fitted encoder parameters, read back as tables.
 
 def _indexed_split(spark, base_dir):

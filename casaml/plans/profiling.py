@@ -31,16 +31,45 @@ def table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, shapes)
 
 
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (DESCRIBE {t}))::INTEGER AS columns" for t in HOUSE_TABLES)
+
+
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Real NULLs per sales column, omitting columns without any."""
     return cleaning.null_counts(_sales(spark, base_dir))
 
 
+def _all_columns():
+    return [housing.KEY, *housing.ATTRIBUTES, housing.LABEL]
+
+
+NULL_COUNTS_SQL = _SALES + "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls FROM sales" for c in _all_columns()
+) + ") WHERE nulls > 0"
+
+
 def table_info(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position, stored type and non-NULL count of every sales column."""
     return profile.table_info(_sales(spark, base_dir))
 
 
+def _column_types():
+    ints = set(housing.INTEGER_ATTRIBUTES)
+    return ([(housing.KEY, "bigint")] + [(c, "int" if c in ints else "string") for c in housing.ATTRIBUTES]
+            + [(housing.LABEL, "int")])
+
+
+TABLE_INFO_SQL = _SALES + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, '{t}' AS data_type, count({c}) AS non_null FROM sales"
+    for i, (c, t) in enumerate(_column_types()))
+
+
+def _levels_sql(cols) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS col, {c} AS level FROM sales" for c in cols)
+
+
 def distinct_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stored values of every string column of sales."""
     sales = _sales(spark, base_dir)
@@ -53,11 +82,25 @@ def level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.level_counts(sales, string_columns(sales))
 
 
+DISTINCT_LEVELS_SQL = (_SALES + "SELECT DISTINCT col AS \"column\", level FROM ("
+                       + _levels_sql(housing.STRING_ATTRIBUTES) + ") WHERE level IS NOT NULL")
+LEVEL_COUNTS_SQL = (_SALES + "SELECT col AS \"column\", level, count(*) AS n FROM ("
+                    + _levels_sql(housing.STRING_ATTRIBUTES) + ") GROUP BY col, level")
+
+
 def near_constant_columns(spark: SparkSession, base_dir: str, min_share: float = 0.95) -> DataFrame:
     """String columns of sales dominated by one value, candidates for dropping."""
     return profile.near_constant(level_counts(spark, base_dir), min_share)
 
 
+NEAR_CONSTANT_COLUMNS_SQL = _SALES + """, c AS (SELECT col, level, count(*) AS n FROM (""" + _levels_sql(
+    housing.STRING_ATTRIBUTES) + """) GROUP BY col, level),
+r AS (SELECT col, level, n, sum(n) OVER (PARTITION BY col) AS total,
+             row_number() OVER (PARTITION BY col ORDER BY n DESC, level ASC NULLS FIRST) AS k FROM c)
+SELECT col AS "column", level AS top_level, n / total AS share FROM r WHERE k = 1 AND n / total >= 0.95
+"""
+
+
 def neighbourhood_mean_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sale price per neighbourhood, ranked from cheapest."""
     return profile.group_mean(_sales(spark, base_dir), "neighborhood", housing.LABEL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -139,12 +139,7 @@ def test_delivery_lag_within_rank_error(spark, small_dir):
             assert any(abs(k - math.ceil(q * n)) <= 0.01 * n + 1 for k in ranks)
 
 
-DAILY_SQL = """
-SELECT CAST(listed_at AS DATE) AS day, count(*) AS messages,
-       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(listed_at) > 86400000000) AS late,
-       max((epoch_us(received_at) - epoch_us(listed_at)) / 1e6) AS max_delay_seconds
-FROM (SELECT DISTINCT * FROM listing_feed) GROUP BY 1
-"""
+DAILY_SQL = streaming.DAILY_LISTINGS_SQL
 
 
 def test_daily_listing_stream_and_restart(spark, odd_dir):
