@@ -8,10 +8,11 @@ Metrics are computed in one aggregate per table, grouped by split when there are
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,22 +69,33 @@ def tuning_grid(regs=(0.05, 0.09, 0.5, 2.0), l1_ratios=(0.0, 0.5, 1.0), max_iter
     return [(float(r), float(a), int(m)) for r in regs for a in l1_ratios for m in max_iters]
 
 
-def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: int = 5, parallelism: int = 1,
+def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: int = 5, parallelism: int = 4,
                    features: str = SCALED) -> list[tuple[float, float, int, float]]:
     """Mean held-out RMSE of every ``(reg, l1_ratio, max_iter)`` setting over the given folds.
 
     ``fold_col`` assigns rows to folds (a hash of the key, so folds do not change with
-    partitioning). Each fold's training and validation frames are cached by the validator. Fits
-    run one at a time by default: concurrent fits from driver threads can race on the session's
-    execution-id bookkeeping in this Spark line, and each fit is already a distributed pass.
+    partitioning). Each fold's training and validation frames are cached once and shared by all
+    settings. Fits are independent distributed jobs submitted from ``parallelism`` plain driver
+    threads, so several small jobs keep the executors busy at once.
     """
-    lr = elastic_net(label, features=features)
-    grid = [{lr.regParam: r, lr.elasticNetParam: a, lr.maxIter: m} for r, a, m in settings]
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
-                        evaluator=RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse"),
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, collectSubModels=False)
-    model = cv.fit(df)
-    return [(r, a, m, float(v)) for (r, a, m), v in zip(settings, model.avgMetrics)]
+    parts = [(df.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK),
+              df.where(F.col(fold_col) == k).persist(StorageLevel.MEMORY_AND_DISK)) for k in range(folds)]
+    evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
+
+    def held_out_rmse(task) -> float:
+        (reg, l1_ratio, max_iter), k = task
+        model = elastic_net(label, reg, l1_ratio, max_iter, features).fit(parts[k][0])
+        return float(evaluator.evaluate(model.transform(parts[k][1])))
+
+    tasks = [(s, k) for s in settings for k in range(folds)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rmses = list(pool.map(held_out_rmse, tasks))
+    finally:
+        for train, valid in parts:
+            train.unpersist()
+            valid.unpersist()
+    return [(r, a, m, sum(rmses[i * folds:(i + 1) * folds]) / folds) for i, (r, a, m) in enumerate(settings)]
 
 
 def choose_setting(results: Sequence[tuple[float, float, int, float]]) -> tuple[float, float, int, float]:

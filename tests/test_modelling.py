@@ -186,6 +186,19 @@ def test_tuning_table(spark, small_dir):
     assert len(table) == 24 and sum(r["chosen"] for r in table) == 1
     best = min(table, key=lambda r: (r["mean_rmse"], r["reg_param"], r["l1_ratio"], r["max_iter"]))
     assert best["chosen"]
+    # The same folds through MLlib's own cross-validator give the same mean RMSE.
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    from casaml.functions.hashing import fold_number
+    split_df, _, train, encoders = modelling._fitted_split(spark, small_dir)
+    encoded = encoders.transform(train).withColumn("fold", fold_number(F.col("id"), 5, 7))
+    lr = models.elastic_net("sale_price")
+    grid = [{lr.regParam: best["reg_param"], lr.elasticNetParam: best["l1_ratio"], lr.maxIter: best["max_iter"]}]
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=5, foldCol="fold",
+                        evaluator=RegressionEvaluator(labelCol="sale_price", metricName="rmse")).fit(encoded)
+    split_df.unpersist()
+    assert cv.avgMetrics[0] == pytest.approx(best["mean_rmse"], rel=1e-9)
 
 
 def test_metrics_small_case(spark):
