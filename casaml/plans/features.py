@@ -31,7 +31,7 @@ _FILLED = ("WITH sales AS (SELECT * REPLACE ("
 
 def fill_missing_zero(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eleven 'missing means none' integer columns with NULL replaced by 0."""
-    sales = housing.load_sales(spark, base_dir)
+    sales = housing.load_sales(spark, base_dir, housing.ZERO_FILL)
     return fill_constant(sales, housing.ZERO_FILL, 0).select(housing.KEY, *housing.ZERO_FILL)
 
 
@@ -40,7 +40,8 @@ ZERO_FILLED_COLUMNS_SQL = (_FILLED + "SELECT id, " + ", ".join(housing.ZERO_FILL
 
 def derive_house_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nine derived features of every sale, computed after zero-filling."""
-    sales = fill_constant(housing.load_sales(spark, base_dir), housing.ZERO_FILL, 0)
+    inputs = sorted(set(housing.ZERO_FILL) | set(housing.DROPPED) | {"lot_shape", "yr_sold"})
+    sales = fill_constant(housing.load_sales(spark, base_dir, inputs), housing.ZERO_FILL, 0)
     return derive(sales, housing.HOUSING_SPEC).select(housing.KEY, *DERIVED)
 
 
@@ -61,7 +62,7 @@ FROM sales
 
 def recode_ordinals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 17 rating scales and grouped classes as integer codes."""
-    sales = housing.load_sales(spark, base_dir)
+    sales = housing.load_sales(spark, base_dir, list(housing.RECODES))
     return sales.select(housing.KEY, *[
         scalar.ordinal_code(F.col(c), m).alias(c) for c, m in housing.RECODES.items()])
 
@@ -79,7 +80,7 @@ RECODED_ORDINALS_SQL = (_SALES + "SELECT id, "
 
 def price_log_transforms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base-10 log label and log1p trend label, each with its true inverse."""
-    sales = housing.load_sales(spark, base_dir).select(housing.KEY, housing.LABEL)
+    sales = housing.load_sales(spark, base_dir, [housing.LABEL])
     price = F.col(housing.LABEL)
     logged = sales.withColumns({housing.LOG_LABEL: scalar.log10_label(price),
                                 "log1p_price": scalar.log1p_label(price)})
@@ -99,7 +100,7 @@ FROM sales
 
 def keyed_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train or holdout for every sale, from a hash of its id (80/20)."""
-    sales = housing.load_sales(spark, base_dir)
+    sales = housing.load_sales(spark, base_dir, [])
     return sales.select(housing.KEY, split_label(F.col(housing.KEY)).alias("split"))
 
 
@@ -141,7 +142,7 @@ def impute_mean_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean-imputed copies of lot frontage, veneer area and garage year."""
     names = {"lot_frontage": "LotFrontage_imputed", "mas_vnr_area": "MasVnrArea_imputed",
              "garage_yr_blt": "GarageYrBlt_imputed"}
-    sales = housing.load_sales(spark, base_dir).select(housing.KEY, *names)
+    sales = housing.load_sales(spark, base_dir, list(names))
     out = cleaning.impute_mean(sales, list(names), names=names)
     return out.select(housing.KEY, *names.values())
 
@@ -162,7 +163,7 @@ def null_guard_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unpivot_categoricals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every string column of every sale as ``(id, variable, value)``."""
-    sales = housing.load_sales(spark, base_dir)
+    sales = housing.load_sales(spark, base_dir, list(housing.STRING_ATTRIBUTES))
     return unpivot_columns(sales, [housing.KEY], string_columns(sales))
 
 

@@ -101,9 +101,17 @@ HOUSING_SPEC = FeatureSpec(
     recodes=RECODES, also_categorical=ALSO_CATEGORICAL, never_features=NEVER_FEATURES)
 
 
-def load_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled sales, one row per id (verbatim repeats removed)."""
-    return distinct_by_key(read_table(spark, base_dir, "house_sales"), KEY)
+def load_sales(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Labelled sales, one row per id (verbatim repeats removed).
+
+    With ``columns``, only the key and those columns are read and de-duplicated: repeats are
+    verbatim, so de-duplicating the projection gives the same rows, and the Parquet scan reads
+    just those columns.
+    """
+    sales = read_table(spark, base_dir, "house_sales")
+    if columns is not None:
+        sales = sales.select(KEY, *[c for c in columns if c != KEY])
+    return distinct_by_key(sales, KEY)
 
 
 def load_listings(spark: SparkSession, base_dir: str) -> DataFrame:

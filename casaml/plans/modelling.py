@@ -271,7 +271,9 @@ def elastic_net_one_feature(spark: SparkSession, base_dir: str) -> DataFrame:
     With one feature the penalized optimum has a closed form, so this fit doubles as a check of
     the solver. The solver runs to convergence (tight tolerance) so that the line is the optimum.
     """
-    sales = derive(fill_constant(housing.load_sales(spark, base_dir), housing.ZERO_FILL, 0), housing.HOUSING_SPEC)
+    inputs = sorted(set(housing.ZERO_FILL) | set(housing.DROPPED) | {"lot_shape", "yr_sold", housing.LABEL})
+    sales = derive(fill_constant(housing.load_sales(spark, base_dir, inputs), housing.ZERO_FILL, 0),
+                   housing.HOUSING_SPEC)
     rows = (sales.where(split_label(F.col(housing.KEY)) == "train")
             .select(F.col("TotalArea").cast("double").alias("x"), F.col(housing.LABEL).cast("double").alias("y"))
             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
@@ -307,7 +309,7 @@ FROM t, f WHERE t.x IS NOT NULL AND t.y IS NOT NULL GROUP BY f.n, f.slope, f.my,
 def evaluate_neighbourhood_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE and R² on the holdout of predicting each sale by its neighbourhood's mean train price
     (the overall train mean for a neighbourhood without train prices)."""
-    sales = housing.load_sales(spark, base_dir).select(
+    sales = housing.load_sales(spark, base_dir, ["neighborhood", housing.LABEL]).select(
         housing.KEY, "neighborhood", F.col(housing.LABEL).cast("double").alias("y"))
     sales = sales.withColumn(SPLIT, split_label(F.col(housing.KEY)))
     train = sales.where(F.col(SPLIT) == "train")

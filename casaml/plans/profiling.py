@@ -21,8 +21,8 @@ from casaml.sources.tables import HOUSE_TABLES, read_table
 _SALES = "WITH sales AS (SELECT DISTINCT * FROM house_sales)\n"
 
 
-def _sales(spark, base_dir):
-    return housing.load_sales(spark, base_dir)
+def _sales(spark, base_dir, columns=None):
+    return housing.load_sales(spark, base_dir, columns)
 
 
 def table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ SELECT col AS "column", level AS top_level, n / total AS share FROM r WHERE k =
 
 def neighbourhood_mean_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sale price per neighbourhood, ranked from cheapest."""
-    return profile.group_mean(_sales(spark, base_dir), "neighborhood", housing.LABEL)
+    return profile.group_mean(_sales(spark, base_dir, ["neighborhood", housing.LABEL]), "neighborhood", housing.LABEL)
 
 
 NEIGHBOURHOOD_MEAN_PRICE_SQL = _SALES + """
@@ -116,7 +116,7 @@ FROM (SELECT neighborhood, count(*) AS n, avg(CAST(sale_price AS DOUBLE)) AS mea
 
 def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equal-width histogram of sale price with Sturges' bin count."""
-    return profile.histogram(spark, _sales(spark, base_dir), housing.LABEL)
+    return profile.histogram(spark, _sales(spark, base_dir, [housing.LABEL]), housing.LABEL)
 
 
 def _histogram_sql(values_sql: str) -> str:
@@ -141,7 +141,7 @@ PRICE_HISTOGRAM_SQL = _histogram_sql("SELECT CAST(sale_price AS DOUBLE) AS x FRO
 
 def log_price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of sale price with bins equal in log10 space (positive prices only)."""
-    logged = _sales(spark, base_dir).select(scalar.log10_label(F.col(housing.LABEL)).alias("log_price"))
+    logged = _sales(spark, base_dir, [housing.LABEL]).select(scalar.log10_label(F.col(housing.LABEL)).alias("log_price"))
     return profile.histogram(spark, logged, "log_price")
 
 
@@ -150,7 +150,7 @@ LOG_PRICE_HISTOGRAM_SQL = _histogram_sql("SELECT log10(sale_price) AS x FROM sal
 
 def box_stats_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of sale price per level of every string column and of garage cars."""
-    sales = _sales(spark, base_dir)
+    sales = _sales(spark, base_dir, list(housing.STRING_ATTRIBUTES) + ["garage_cars", housing.LABEL])
     cols = string_columns(sales) + ["garage_cars"]
     long = unpivot_columns(sales, [housing.LABEL], cols, variable="column", value="level")
     return profile.box_stats(long, housing.LABEL)
@@ -222,7 +222,8 @@ TREND_LINES_SQL = trend_lines_sql(housing.INTEGER_ATTRIBUTES)
 
 def price_area_density(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
     """Bin counts of price against lot area, year built, total area and total baths."""
-    sales = fill_constant(_sales(spark, base_dir), housing.ZERO_FILL, 0)
+    inputs = sorted(set(housing.ZERO_FILL) | set(housing.DROPPED) | {"lot_shape", "yr_sold", "lot_area", housing.LABEL})
+    sales = fill_constant(_sales(spark, base_dir, inputs), housing.ZERO_FILL, 0)
     sales = derive(sales, housing.HOUSING_SPEC)
     feats = ["lot_area", "year_built", "TotalArea", "TotalBath"]
     long = unpivot_columns(sales.withColumn("y", F.col(housing.LABEL).cast("double")), ["y"], feats,
@@ -233,7 +234,7 @@ def price_area_density(spark: SparkSession, base_dir: str, bins: int = 20) -> Da
 def monthly_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales, mean and median price per month of sale."""
     price = F.col(housing.LABEL).cast("double")
-    return _sales(spark, base_dir).groupBy("yr_sold", "mo_sold").agg(
+    return _sales(spark, base_dir, ["yr_sold", "mo_sold", housing.LABEL]).groupBy("yr_sold", "mo_sold").agg(
         F.count(F.lit(1)).alias("n"), F.avg(price).alias("mean_price"), F.percentile(price, 0.5).alias("median_price"))
 
 
@@ -251,7 +252,7 @@ def neighbourhood_price_quantiles_approx(spark: SparkSession, base_dir: str) ->
     so a neighbourhood holding a large share of sales costs no more memory than a small one.
     """
     price = F.col(housing.LABEL)
-    sales = _sales(spark, base_dir)
+    sales = _sales(spark, base_dir, ["neighborhood", housing.LABEL])
     q = F.percentile_approx(price, [0.1, 0.5, 0.9], 10000)
     out = sales.where(price.isNotNull()).groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("neighborhood", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
