@@ -102,7 +102,8 @@ def box_stats(long: DataFrame, value: str = "value") -> DataFrame:
 
     Quartiles are exact and interpolated (``percentile``, whose per-group state is a map of
     distinct values to counts and is merged map-side, so a hot level is pre-aggregated). The
-    fences then join back to the rows as a small per-level table for the whisker pass.
+    fences then join back to the rows as a small per-level table (broadcast once Spark has checked
+    its size) for the whisker pass: two passes over the rows in all.
     """
     v = F.col(value).cast("double")
     rows = long.select("column", "level", v.alias("v")).where(F.col("v").isNotNull())
@@ -112,14 +113,15 @@ def box_stats(long: DataFrame, value: str = "value") -> DataFrame:
                           F.col("q")[2].alias("q3"))
     fences = fences.withColumns({"__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                                  "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    bounds = fences.select(F.col("column").alias("__c"), F.col("level").alias("__l"), "__lo", "__hi")
-    joined = rows.join(bounds, rows["column"].eqNullSafe(bounds["__c"]) & rows["level"].eqNullSafe(bounds["__l"]))
-    whiskers = joined.groupBy(F.col("__c"), F.col("__l")).agg(
+    fences = fences.withColumnsRenamed({"column": "__c", "level": "__l"})
+    joined = rows.join(fences, rows["column"].eqNullSafe(fences["__c"]) & rows["level"].eqNullSafe(fences["__l"]))
+    # The quartiles ride along as grouping keys (one value per level), so no second join is needed.
+    out = joined.groupBy("__c", "__l", "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("__lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("__hi"), F.col("v"))).alias("upper_whisker"),
         F.count_if((F.col("v") < F.col("__lo")) | (F.col("v") > F.col("__hi"))).alias("outliers"))
-    out = fences.join(whiskers, fences["column"].eqNullSafe(whiskers["__c"]) & fences["level"].eqNullSafe(whiskers["__l"]))
-    return out.select("column", "level", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    return out.select(F.col("__c").alias("column"), F.col("__l").alias("level"), "n", "q1", "median", "q3",
+                      "lower_whisker", "upper_whisker", "outliers")
 
 
 def pairwise_sums(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
