@@ -86,16 +86,24 @@ def linear_slot_ranges(train: DataFrame, roles: ColumnRoles, labels: dict[str, l
     return out
 
 
-def fit_linear_encoders(train: DataFrame, roles: ColumnRoles) -> PipelineModel:
+def fit_linear_encoders(train: DataFrame, roles: ColumnRoles, zero_iqr: str = "zero") -> PipelineModel:
     """Fit the linear encoding on ``train``: level indexer, one-hot slots, assembly, and division of
-    every slot by its interquartile range (0 when the range is 0)."""
+    every slot by its interquartile range.
+
+    ``zero_iqr`` decides slots whose range is 0: ``"zero"`` sets them to 0 (the usual robust
+    scaling, which also erases any one-hot level rarer than about a quarter of rows), ``"keep"``
+    divides them by 1 so rare levels still reach the model.
+    """
+    if zero_iqr not in ("zero", "keep"):
+        raise ValueError("zero_iqr must be 'zero' or 'keep'")
     cats = list(roles.categorical)
     indexer = string_indexer(cats).fit(train)
     onehot = OneHotEncoder(inputCols=[index_col(c) for c in cats], outputCols=[onehot_col(c) for c in cats],
                            dropLast=True).fit(indexer.transform(train))
     assembler = VectorAssembler(inputCols=list(roles.continuous) + [onehot_col(c) for c in cats], outputCol=FEATURES)
     ranges = linear_slot_ranges(train, roles, level_labels(indexer))
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense([1.0 / r if r > 0 else 0.0 for r in ranges]),
+    fallback = 0.0 if zero_iqr == "zero" else 1.0
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense([1.0 / r if r > 0 else fallback for r in ranges]),
                                 inputCol=FEATURES, outputCol=SCALED)
     return PipelineModel(stages=[indexer, onehot, assembler, scaler])
 

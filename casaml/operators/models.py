@@ -46,6 +46,12 @@ def fit_gbt(df: DataFrame, label: str, max_iter: int = 10, max_depth: int = 5, s
                         seed=seed).fit(df)
 
 
+def training_summary(model: LinearRegressionModel) -> tuple[float, float]:
+    """In-sample ``(rmse, r2)`` a fitted linear model reports for its training rows."""
+    summary = model.summary
+    return float(summary.rootMeanSquaredError), float(summary.r2)
+
+
 def regression_metrics(predictions: DataFrame, label: str, prediction: str = PREDICTION,
                        by: Sequence[str] = ()) -> DataFrame:
     """``(by..., rows, rmse, r2)`` over rows with a non-NULL label; R² is measured against each

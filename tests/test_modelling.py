@@ -272,3 +272,25 @@ def test_top_correlations(spark, small_dir):
     got = {r["feature"]: r["corr"] for r in rows}
     if "overall_qual" in got:
         assert got["overall_qual"] == pytest.approx(want, rel=1e-9)
+
+
+def test_rare_indicator_zeroed_or_kept(spark):
+    from casaml.operators.encoding import fit_linear_encoders
+    from casaml.operators.roles import ColumnRoles
+    from pyspark.ml.functions import vector_to_array
+    rows = [(i, float(i % 7), "rare" if i % 10 == 0 else "common") for i in range(100)]
+    df = spark.createDataFrame(rows, "id bigint, x double, c string")
+    roles = ColumnRoles(("c",), ("x",))
+    for mode in ("zero", "keep"):
+        enc = fit_linear_encoders(df, roles, zero_iqr=mode)
+        out = enc.transform(df).select("c", vector_to_array("scaled_features").alias("v")).collect()
+        # Slots: x, then "common" (index 0) and "rare" (index 1); both indicators have a zero range.
+        rare = {r["c"]: r["v"][2] for r in out}
+        assert rare == ({"rare": 0.0, "common": 0.0} if mode == "zero" else {"rare": 1.0, "common": 0.0})
+
+
+def test_training_summary_matches_metrics(spark, trained):
+    metrics, model, _ = trained
+    rmse, r2 = models.training_summary(model.regressor)
+    assert rmse == pytest.approx(metrics["train"]["rmse"], rel=1e-9)
+    assert r2 == pytest.approx(metrics["train"]["r2"], rel=1e-9)
