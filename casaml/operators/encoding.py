@@ -11,7 +11,7 @@ Two MLlib pipelines turn prepared rows into model input:
 Each encoder is a single multi-column stage, so fitting costs one pass per stage rather than one
 per column. For the linear encoding the interquartile ranges come from aggregates instead of a
 per-slot sketch over the assembled vectors: continuous slots use ``percentile_approx`` (relative
-rank error 1e-4) and a one-hot slot, being the indicator of one level, has its quartiles fixed
+rank error 5e-4) and a one-hot slot, being the indicator of one level, has its quartiles fixed
 exactly by that level's count. The division is then an ``ElementwiseProduct`` stage, so the fitted
 pipeline saves and loads like any other. The helpers below read fitted parameters (level lists,
 category maps, ranges) back as small DataFrames.
@@ -70,9 +70,11 @@ def indicator_quartile_range(count: int, rows: int) -> float:
 
 
 def linear_slot_ranges(train: DataFrame, roles: ColumnRoles, labels: dict[str, list[str]],
-                       accuracy: int = 10000) -> list[float]:
+                       accuracy: int = 2000) -> list[float]:
     """Interquartile range of every linear slot over ``train`` (continuous columns, then each
-    categorical's one-hot slots), from two aggregates."""
+    categorical's one-hot slots), from two aggregates. Continuous quartiles are within
+    ``rows / accuracy`` ranks of exact (half the 0.001 relative error of a robust scaler's
+    default sketch); one-hot quartiles are exact."""
     rows = train.count()
     cont = list(roles.continuous)
     quart = train.agg(*[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(c)
