@@ -103,12 +103,13 @@ def save_price_model(model: PriceModel, folder: str) -> dict[str, str]:
     return paths
 
 
-def load_price_model(folder: str) -> PriceModel:
-    spark = SparkSession.getActiveSession()
+def load_price_model(folder: str, spark: SparkSession | None = None) -> PriceModel:
+    """Load a model saved by :func:`save_price_model`, reading through ``spark`` when given."""
+    spark = spark or SparkSession.getActiveSession()
     meta = json.loads(spark.read.text(f"{folder}/spec").first()["value"])
     roles = ColumnRoles(tuple(meta["categorical"]), tuple(meta["continuous"]))
-    return PriceModel(roles, PipelineModel.load(f"{folder}/encoders"),
-                      LinearRegressionModel.load(f"{folder}/regressor"))
+    return PriceModel(roles, PipelineModel.read().session(spark).load(f"{folder}/encoders"),
+                      LinearRegressionModel.read().session(spark).load(f"{folder}/regressor"))
 
 
 def train_job(spark: SparkSession, sales: DataFrame, model_dir: str | None,
@@ -190,7 +191,8 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions on the holdout before and after saving and loading both models."""
     model_dir = fresh_dir(spark, "price-model-roundtrip")
     _, model = train_job(spark, housing.load_sales(spark, base_dir), model_dir)
-    loaded = load_price_model(model_dir)
+    # Read back through a new session (own SQL conf and temporary views, shared context).
+    loaded = load_price_model(model_dir, spark.newSession())
     holdout = split_prepared_sales(spark, base_dir).where(F.col(SPLIT) == "holdout")
     before = model.predict(holdout)
     keep = [c for c in holdout.columns]
