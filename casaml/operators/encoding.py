@@ -120,17 +120,6 @@ def tree_pipeline(roles: ColumnRoles, max_categories: int = 20, scale: bool = Tr
     return Pipeline(stages=stages + [range_scaler(INDEXED)] if scale else stages)
 
 
-def encoder_columns(model: PipelineModel) -> list[str]:
-    """Intermediate columns a fitted pipeline adds (to drop before re-encoding a frame)."""
-    out = []
-    for stage in model.stages:
-        for param in ("outputCol", "outputCols"):
-            if stage.hasParam(param) and stage.isDefined(stage.getParam(param)):
-                value = stage.getOrDefault(stage.getParam(param))
-                out.extend(value if isinstance(value, list) else [value])
-    return out
-
-
 def stage_of(model: PipelineModel, kind):
     return next(s for s in model.stages if isinstance(s, kind))
 

@@ -135,15 +135,22 @@ def pairwise_sums(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
     holds the small ``3p x 3p`` matrix.
     """
     p = len(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    centred = [F.coalesce(F.col(c).cast("double") - F.lit(means[c] if means[c] is not None else 0.0), F.lit(0.0))
-               for c in cols]
-    parts = ([x.alias(f"x{i}") for i, x in enumerate(centred)]
-             + [(x * x).alias(f"s{i}") for i, x in enumerate(centred)]
-             + [F.col(c).isNotNull().cast("double").alias(f"m{i}") for i, c in enumerate(cols)])
-    names = [f"x{i}" for i in range(p)] + [f"s{i}" for i in range(p)] + [f"m{i}" for i in range(p)]
-    vec = VectorAssembler(inputCols=names, outputCol="v").transform(df.select(parts)).select("v")
-    gram = second_moments(vec, "v")
+    # The columns are read once: the means pass and the moment passes share a cached projection.
+    values = df.select([F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = values.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(p)]).first()
+        means = {c: first[f"c{i}"] for i, c in enumerate(cols)}
+        centred = [F.coalesce(F.col(f"c{i}") - F.lit(means[c] if means[c] is not None else 0.0), F.lit(0.0))
+                   for i, c in enumerate(cols)]
+        parts = ([x.alias(f"x{i}") for i, x in enumerate(centred)]
+                 + [(x * x).alias(f"s{i}") for i, x in enumerate(centred)]
+                 + [F.col(f"c{i}").isNotNull().cast("double").alias(f"m{i}") for i in range(p)])
+        names = [f"x{i}" for i in range(p)] + [f"s{i}" for i in range(p)] + [f"m{i}" for i in range(p)]
+        vec = VectorAssembler(inputCols=names, outputCol="v").transform(values.select(parts)).select("v")
+        gram = second_moments(vec, "v")
+    finally:
+        values.unpersist()
     if gram.size == 0:
         gram = np.zeros((3 * p, 3 * p))
     x, sq, m = slice(0, p), slice(p, 2 * p), slice(2 * p, 3 * p)

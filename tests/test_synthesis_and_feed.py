@@ -9,7 +9,6 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from casaml.operators import synth
 from casaml.plans import csvio, feed, housing, levels, synthesis
