@@ -294,3 +294,35 @@ def test_training_summary_matches_metrics(spark, trained):
     rmse, r2 = models.training_summary(model.regressor)
     assert rmse == pytest.approx(metrics["train"]["rmse"], rel=1e-9)
     assert r2 == pytest.approx(metrics["train"]["r2"], rel=1e-9)
+
+
+def test_gbt_beats_mean_on_planted_step(spark):
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(2)
+    x = rng.uniform(0, 10, 400)
+    y = np.where(x > 5, 100.0, 0.0) + rng.normal(0, 1, 400)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    vec = VectorAssembler(inputCols=["x"], outputCol="scaled_features").transform(df)
+    pred = models.fit_gbt(vec, "y").transform(vec)
+    rmse = models.regression_metrics(pred, "y").first()["rmse"]
+    assert rmse < 0.2 * float(np.std(y))
+
+
+def test_unpenalized_fit_matches_least_squares(spark):
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    y = x @ np.array([2.0, -1.0, 0.5]) + 3.0 + rng.normal(0, 0.1, 300)
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)], "a double, b double, c double, y double")
+    vec = VectorAssembler(inputCols=["a", "b", "c"], outputCol="scaled_features").transform(df)
+    fit = models.fit_elastic_net(vec, "y", reg=0.0, l1_ratio=0.0, max_iter=100)
+    design = np.column_stack([x, np.ones(len(x))])
+    want, *_ = np.linalg.lstsq(design, y, rcond=None)
+    assert list(fit.coefficients) + [fit.intercept] == pytest.approx(list(want), rel=1e-8)
+
+
+def test_scoring_refuses_null_continuous_features(spark, trained, odd_dir):
+    _, _, folder = trained
+    with pytest.raises(NullGuardError):
+        modelling.score_job(spark, housing.load_listings(spark, odd_dir), folder,
+                            os.path.join(spark.sparkContext.getCheckpointDir(), "refused-scores"))
