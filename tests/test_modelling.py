@@ -326,3 +326,32 @@ def test_scoring_refuses_null_continuous_features(spark, trained, odd_dir):
     with pytest.raises(NullGuardError):
         modelling.score_job(spark, housing.load_listings(spark, odd_dir), folder,
                             os.path.join(spark.sparkContext.getCheckpointDir(), "refused-scores"))
+
+
+def test_augmented_training_rows_and_bar(spark, mid_dir):
+    rows = {r["split"]: r for r in modelling.train_price_model_augmented(spark, mid_dir).collect()}
+    con = duck(mid_dir)
+    want = dict(con.execute(f"""
+        WITH s AS (SELECT id FROM (SELECT DISTINCT * FROM house_sales) UNION ALL SELECT id FROM synthetic_sales)
+        SELECT CASE WHEN {SPLIT_SQL} >= 0.8 THEN 'holdout' ELSE 'train' END, count(*) FROM s GROUP BY 1""").fetchall())
+    assert {k: v["rows"] for k, v in rows.items()} == want
+    assert rows["holdout"]["r2"] > 0.4
+
+
+def test_lasso_meets_bar(spark, mid_dir):
+    rows = {r["split"]: r for r in modelling.fit_lasso_model(spark, mid_dir).collect()}
+    assert rows["holdout"]["r2"] > 0.5 and rows["train"]["rows"] + rows["holdout"]["rows"] > 0
+
+
+def test_linear_vectors_are_slots_over_ranges(spark, small_dir):
+    vectors = {r["id"]: r for r in modelling.linear_feature_vectors(spark, small_dir).collect()}
+    factors = {r["feature"]: r for r in modelling.robust_scale_factors(spark, small_dir).collect()}
+    raw = {r["id"]: r for r in housing.prepared_sales(spark, small_dir).select("id", "lot_area", "neighborhood").collect()}
+    slot = factors["lot_area"]["slot"]
+    iqr = factors["lot_area"]["iqr"]
+    for key, row in list(vectors.items())[:50]:
+        assert row["features"][slot] == pytest.approx(raw[key]["lot_area"] / iqr if iqr else 0.0, rel=1e-12)
+        name = f"neighborhood={raw[key]['neighborhood']}"
+        if name in factors and not factors[name]["zeroed"]:
+            assert row["features"][factors[name]["slot"]] == pytest.approx(1.0 / factors[name]["iqr"])
+    assert len(vectors) == len(raw)
