@@ -9,7 +9,7 @@ from casaml.functions import scalar
 from casaml.functions.hashing import key_unit
 from casaml.operators.prepare import FeatureSpec
 from casaml.plans import features, housing
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 CASES = [
     ("fill_missing_zero", features.ZERO_FILLED_COLUMNS_SQL),

@@ -13,7 +13,7 @@ from casaml.functions.distributions import f_upper_log_p
 from casaml.operators import models, selection
 from casaml.operators.cleaning import NullGuardError
 from casaml.plans import housing, modelling, ranking
-from conftest import duck
+from compare import duck
 
 SPLIT_SQL = ("(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)")
 TRAIN_SALES = f"WITH sales AS (SELECT DISTINCT * FROM house_sales WHERE {SPLIT_SQL} < 0.8)\n"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casaml.operators import profile
 from casaml.plans import housing, profiling
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 _SALES = "WITH sales AS (SELECT DISTINCT * FROM house_sales)\n"
 

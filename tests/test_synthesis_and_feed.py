@@ -14,7 +14,7 @@ from casaml.operators import synth
 from casaml.plans import csvio, feed, housing, levels, synthesis
 from casaml.sources import feed as feed_source
 from casaml.streaming import feed as streaming
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 _SALES = "WITH sales AS (SELECT DISTINCT * FROM house_sales)\n"
 
