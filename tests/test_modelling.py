@@ -355,3 +355,19 @@ def test_linear_vectors_are_slots_over_ranges(spark, small_dir):
         if name in factors and not factors[name]["zeroed"]:
             assert row["features"][factors[name]["slot"]] == pytest.approx(1.0 / factors[name]["iqr"])
     assert len(vectors) == len(raw)
+
+
+def test_tiny_p_values_stay_finite():
+    log_p = f_upper_log_p(1e6, 5.0, 1e5)
+    assert math.isfinite(log_p) and log_p < -1e4
+    assert f_upper_log_p(0.0, 3.0, 10.0) == 0.0 and f_upper_log_p(2.0, 0.0, 10.0) is None
+
+
+def test_exploration_report_sections(spark, small_dir):
+    from casaml.plans import report
+    rows = report.sales_exploration_report(spark, small_dir).collect()
+    sections = {r["section"] for r in rows}
+    assert sections >= {"shape", "price_histogram", "neighbourhood_mean_price", "top_correlations",
+                        "top_categoricals", "models"}
+    models_rows = [r for r in rows if r["section"] == "models"]
+    assert len(models_rows) == 6 and {r["name"] for r in models_rows} == {"lasso", "tuned", "gbt"}
