@@ -192,3 +192,19 @@ def test_typed_csv_round_trip(spark, odd_dir):
     back = csvio.load_sales_csv_typed(spark, odd_dir)
     sales = housing.load_sales(spark, odd_dir)
     assert back.exceptAll(sales).count() == 0 and sales.exceptAll(back).count() == 0
+
+
+def test_copula_fit_table(spark, small_dir):
+    rows = synthesis.copula_fit(spark, small_dir).collect()
+    parts = {r["part"] for r in rows}
+    assert parts == {"null_rate", "quantile", "level_share", "correlation"}
+    corr = {(r["column"], r["other"]): r["value"] for r in rows if r["part"] == "correlation"}
+    assert len(corr) == 80 * 80
+    assert all(v == pytest.approx(1.0) for (a, b), v in corr.items() if a == b)
+    assert all(v == pytest.approx(corr[(b, a)], abs=1e-12) for (a, b), v in corr.items())
+    assert all(0.0 <= r["value"] <= 1.0 for r in rows if r["part"] == "null_rate")
+    shares = {}
+    for r in rows:
+        if r["part"] == "level_share":
+            shares[r["column"]] = shares.get(r["column"], 0.0) + r["value"]
+    assert len(shares) == 43 and all(v == pytest.approx(1.0) for v in shares.values())
