@@ -337,12 +337,15 @@ SELECT count(*) AS rows, sqrt(avg(power(y - yhat, 2))) AS rmse,
 
 # Fitted encoder parameters, read back as tables.
 
-def _indexed_split(spark, base_dir):
+def _indexed_split(spark, base_dir, cache_train: bool = False):
     """Prepared sales with their split, the roles, and the level indexer fitted on the train
-    split (the only encoder stage these reports need)."""
+    split (the only encoder stage these reports need). With ``cache_train`` the train split is
+    cached before the fit, for callers that read it again (they release it)."""
     split_df = split_prepared_sales(spark, base_dir)
     roles = roles_for(split_df.drop(SPLIT))
     train = split_df.where(F.col(SPLIT) == "train")
+    if cache_train:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
     return split_df, roles, train, encoding.string_indexer(list(roles.categorical)).fit(train)
 
 
@@ -369,8 +372,7 @@ def vector_index_maps(spark: SparkSession, base_dir: str) -> DataFrame:
 def robust_scale_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The interquartile range of every linear slot on the train split, and which slots the
     scaling zeroes."""
-    _, roles, train, indexer = _indexed_split(spark, base_dir)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    _, roles, train, indexer = _indexed_split(spark, base_dir, cache_train=True)
     try:
         labels = encoding.level_labels(indexer)
         ranges = encoding.linear_slot_ranges(train, roles, labels)
@@ -380,8 +382,7 @@ def robust_scale_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _slot_moments(spark, base_dir):
-    split_df, roles, train, indexer = _indexed_split(spark, base_dir)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    split_df, roles, train, indexer = _indexed_split(spark, base_dir, cache_train=True)
     try:
         layout = encoding.linear_layout(roles, encoding.level_labels(indexer))
         return _eager(spark, encoding.slot_moments(train, housing.LABEL, roles, layout))
