@@ -93,7 +93,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "tag"))
             paths = run_codes(codes, window)[at] if len(at) else np.zeros(0, np.uint64)
             seen = sx.later(paths, ids[doc])
-            yield from sx.packed(np.full(int(seen.sum()), sx.KNOWN - i % n_groups), paths[:0], doc[seen], place[seen], ids, tags)
+            yield from sx.packed(np.full(int(seen.sum()), sx.KNOWN - i % n_groups), paths[None, seen][:0], doc[seen], place[seen], ids, tags)
             new = ~seen
             at, doc, place, paths = at[new], doc[new], place[new], paths[new]
             group = np.full(len(at), -1, np.int32)
@@ -102,7 +102,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 if len(open_):
                     group[open_] = table[_buckets(codes, at[open_], depth)]
             group = np.where(group < 0, (paths % np.uint64(n_groups)).astype(np.int32), group)
-            yield from sx.packed(group, paths, doc, place, ids, tags)
+            yield from sx.packed(group, paths[None], doc, place, ids, tags)
 
     return sx.repeats(texts.where("doc_id is not null").mapInArrow(send, sx.RECORDS), by_position=False)
 

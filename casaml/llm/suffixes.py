@@ -1,8 +1,9 @@
 """Packed suffix records: how fingerprints of text positions travel between tasks.
 
-A record holds the suffixes that one task found for one group: a 64-bit code each, with the document
-and position they start at. Positions and documents are delta-coded and compressed, so a suffix takes
-about ten bytes. ``later`` then finds, among all suffixes of a group, those that repeat an earlier one.
+A record holds the suffixes that one task found for one group: one or more 64-bit codes each, with the
+document and place they start at. Places and documents are delta-coded and compressed, so a suffix
+with one code takes about ten bytes. ``later`` then finds, among all suffixes of a group, those that
+repeat an earlier one.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from casaml.llm.textbytes import binary_rows
 
 RECORDS = "grp int, n int, n_docs int, codes binary, ids binary, tags binary, counts binary, at binary"
-#: Positions found in one document; a document's finds may come in several rows.
-FINDS = "doc_id long, tag int, found binary"
+#: Places found in one document, as 64-bit integers; a document's finds may come in several rows.
+FINDS = "doc_id long, tag int, unsettled boolean, found binary"
 _RECORD_TYPES = pa.schema([("grp", pa.int32()), ("n", pa.int32()), ("n_docs", pa.int32())] + [(c, pa.binary()) for c in ("codes", "ids", "tags", "counts", "at")])
-_FIND_TYPES = pa.schema([("doc_id", pa.int64()), ("tag", pa.int32()), ("found", pa.binary())])
+_FIND_TYPES = pa.schema([("doc_id", pa.int64()), ("tag", pa.int32()), ("unsettled", pa.bool_()), ("found", pa.binary())])
 #: Group of the records whose positions are already known to repeat; spread by adding the slice's number.
 KNOWN = -1
 
@@ -57,7 +58,7 @@ def _stretch(data: bytes, n: int, kind: type) -> np.ndarray:
 
 
 def packed(groups: np.ndarray, codes: np.ndarray, doc: np.ndarray, at: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Records of suffixes given in order of document and position. ``doc`` indexes ``ids`` and ``tags``."""
+    """Records of suffixes given in order of document and place. ``codes`` has a row for each kind of code, ``doc`` indexes ``ids`` and ``tags``."""
     if not len(groups):
         return
     order = np.argsort(groups.astype(np.uint16) if groups.min() >= 0 and groups.max() < 65536 else groups, kind="stable")
@@ -68,28 +69,37 @@ def packed(groups: np.ndarray, codes: np.ndarray, doc: np.ndarray, at: np.ndarra
         own = order[a:b]
         where = doc[own]
         first = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1]]))
-        rows.append((int(ordered[a]), b - a, len(first), codes[own].tobytes() if len(codes) else b"", _squeeze(ids[where[first]].astype(np.int64)), _squeeze(tags[where[first]].astype(np.int32)),
-                     _squeeze(np.diff(np.concatenate([first, [b - a]])).astype(np.int32)), _squeeze(np.diff(at[own], prepend=0).astype(np.int32))))
+        rows.append((int(ordered[a]), b - a, len(first), codes[:, own].tobytes(), _squeeze(ids[where[first]].astype(np.int64)), _squeeze(tags[where[first]].astype(np.int32)),
+                     _squeeze(np.diff(np.concatenate([first, [b - a]])).astype(np.int32)), _squeeze(np.diff(at[own], prepend=0).astype(np.int64))))
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _RECORD_TYPES.types)], schema=_RECORD_TYPES)
 
 
 def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code, doc_id, tag and position of every suffix of the records. Codes are empty for records without any."""
+    """Codes, doc_id, tag and place of every suffix of the records."""
     parts = []
     for row in table.to_pylist():
         counts = _stretch(row["counts"], row["n_docs"], np.int32)
-        parts.append((np.frombuffer(row["codes"], np.uint64), np.repeat(_stretch(row["ids"], row["n_docs"], np.int64), counts), np.repeat(_stretch(row["tags"], row["n_docs"], np.int32), counts), np.cumsum(_stretch(row["at"], row["n"], np.int32), dtype=np.int64)))
-    return tuple(np.concatenate(x) for x in zip(*parts))
+        parts.append((np.frombuffer(row["codes"], np.uint64).reshape(-1, row["n"]), np.repeat(_stretch(row["ids"], row["n_docs"], np.int64), counts), np.repeat(_stretch(row["tags"], row["n_docs"], np.int32), counts), np.cumsum(_stretch(row["at"], row["n"], np.int64))))
+    return tuple(np.concatenate(x, axis=-1) for x in zip(*parts))
 
 
-def finds(ids: np.ndarray, tags: np.ndarray, at: np.ndarray) -> pa.Table:
-    """Rows of FINDS: the positions, gathered by document."""
+def ranks(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Numbers in the order of document id and place; equal pairs get equal numbers."""
+    order = np.lexsort((at, ids))
+    fresh = np.concatenate([[True], (np.diff(ids[order]) != 0) | (np.diff(at[order]) != 0)])
+    out = np.empty(len(ids), np.int64)
+    out[order] = np.cumsum(fresh[: len(ids)])
+    return out
+
+
+def finds(ids: np.ndarray, tags: np.ndarray, at: np.ndarray, unsettled: bool = False) -> pa.Table:
+    """Rows of FINDS: the places, gathered by document. ``unsettled`` marks those that need another look."""
     if not len(ids):
         return _FIND_TYPES.empty_table()
     order = np.lexsort((at, tags, ids))
     ids, tags, at = ids[order], tags[order], at[order]
     first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])]))
-    return pa.Table.from_arrays([pa.array(ids[first]), pa.array(tags[first]), binary_rows(at.astype(np.int32), np.diff(np.concatenate([first, [len(ids)]])))], schema=_FIND_TYPES)
+    return pa.Table.from_arrays([pa.array(ids[first]), pa.array(tags[first]), pa.array(np.full(len(first), unsettled)), binary_rows(at.astype(np.int64), np.diff(np.concatenate([first, [len(ids)]])))], schema=_FIND_TYPES)
 
 
 def repeats(records: DataFrame, by_position: bool) -> DataFrame:
@@ -100,23 +110,17 @@ def repeats(records: DataFrame, by_position: bool) -> DataFrame:
         known = table["grp"][0].as_py() <= KNOWN
         codes, ids, tags, at = unpacked(table)
         if not known:
-            rank = ids
-            if by_position:
-                order = np.lexsort((at, ids))
-                fresh = np.concatenate([[True], (np.diff(ids[order]) != 0) | (np.diff(at[order]) != 0)])
-                rank = np.empty(len(ids), np.int64)
-                rank[order] = np.cumsum(fresh)
-            hit = later(codes, rank)
+            hit = later(codes[0], ranks(ids, at) if by_position else ids)
             ids, tags, at = ids[hit], tags[hit], at[hit]
         return finds(ids, tags, at)
 
     return records.groupBy("grp").applyInArrow(of_group, FINDS)
 
 
-def with_finds(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """The tagged documents, each with ``found``: a list of the binary arrays of its finds, or NULL."""
+def with_finds(documents: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+    """The tagged documents, each with ``found``: a list of the binary arrays of its finds. Without any it is NULL or, with ``how`` inner, left out."""
     gathered = found.groupBy("doc_id", "tag").agg(F.collect_list("found").alias("found"))
-    return documents.join(gathered, ["doc_id", "tag"], "left")
+    return documents.join(gathered, ["doc_id", "tag"], how)
 
 
 def positions(column: pa.Array, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +129,7 @@ def positions(column: pa.Array, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     if not len(flat):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     offsets = np.frombuffer(flat.buffers()[1], np.int32)[flat.offset: flat.offset + len(flat) + 1]
-    sizes = np.zeros(n_rows, np.int64)
     lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(lengths)])
-    sizes = (offsets[ends[1:]] - offsets[ends[:-1]]) // 4
-    return np.repeat(np.arange(n_rows), sizes), np.frombuffer(flat.buffers()[2], np.int32, int(sizes.sum()), int(offsets[0])).astype(np.int64)
+    sizes = (offsets[ends[1:]] - offsets[ends[:-1]]) // 8
+    return np.repeat(np.arange(n_rows), sizes), np.frombuffer(flat.buffers()[2], np.int64, int(sizes.sum()), int(offsets[0]))
