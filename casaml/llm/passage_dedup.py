@@ -107,7 +107,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return sx.repeats(texts.where("doc_id is not null").mapInArrow(send, sx.RECORDS), by_position=False)
 
 
-def _cut(batches, window: int, with_text: bool):
+def _cut(batches, window: int, columns: list[str]):
+    """Add counts and the kept text of each document to ``columns``."""
     for batch in slices(batches, "text", SLICE_BYTES):
         data, offsets = utf8(batch.column("text"))
         starts, ends, first = word_spans(data, offsets)
@@ -131,23 +132,18 @@ def _cut(batches, window: int, with_text: bool):
         lengths = np.bincount(doc, stop - starts[kept], len(batch)).astype(np.int64)
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         texts = [joined[a:b].removesuffix(b" ") for a, b in zip(bounds[:-1], bounds[1:])]
-        out = {"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "n_words": n_words, "n_removed": n_words - np.bincount(doc, minlength=len(batch))}
-        if with_text:
-            out["kept_text"] = pa.array(texts, pa.binary()).cast(pa.string())
-        else:
-            out["kept_sha256"] = pa.array([hashlib.sha256(t).hexdigest() for t in texts])
-        yield pa.RecordBatch.from_pydict(out)
+        removed = n_words - np.bincount(doc, minlength=len(batch))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(n_words), pa.array(removed), pa.array(texts, pa.binary())], names=[*columns, "n_words", "n_removed", "kept"])
 
 
-def _applied(documents: DataFrame, window: int, with_text: bool) -> DataFrame:
-    texts = sx.tagged(documents)
-    marked = sx.with_finds(texts, repeated_windows(texts, window))
-    last = "kept_text string" if with_text else "kept_sha256 string"
-    return marked.mapInArrow(lambda b: _cut(b, window, with_text), f"doc_id long, tag int, n_words long, n_removed long, {last}")
+def _digested(batches, window: int):
+    for batch in _cut(batches, window, ["doc_id"]):
+        digests = [hashlib.sha256(t.as_buffer()).hexdigest() for t in batch.column("kept")]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(digests)], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id, n_words, n_removed and kept_text of every document.
+def cut_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """doc_id, tag, n_words, n_removed and kept_text of every document.
 
     Each word is removed that a window of ``window`` words covers whose word sequence also starts in a
     document with a smaller doc_id; windows are judged on the texts as given. ``kept_text`` has the
@@ -155,9 +151,27 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     an empty text. Rows that share a doc_id are copies of one document and don't remove each other's
     words; rows without a doc_id stay whole. Other columns of the input are ignored.
     """
-    return _applied(documents, window, True).drop("tag")
+    texts = sx.tagged(documents)
+    marked = sx.with_finds(texts, repeated_windows(texts, window))
+    cut = marked.mapInArrow(lambda b: _cut(b, window, ["doc_id"]), "doc_id long, n_words long, n_removed long, kept binary")
+    return cut.select("doc_id", "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"))
+
+
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The documents with their columns, their texts without the passages that ``cut_passages`` removes.
+
+    A text without such a passage keeps its white space. A text that loses all its words goes.
+    """
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("tag"))
+    texts = rows.withColumn("text", F.col("row.text"))
+    marked = sx.with_finds(rows, repeated_windows(texts.drop("row"), window)).withColumn("text", F.when(F.col("found").isNotNull(), F.col("row.text")))
+    cut = marked.mapInArrow(lambda b: _cut(b, window, ["row"]), f"row {rows.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept binary")
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
+    return cut.where("n_removed = 0 or n_removed < n_words").select(*[text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])
 
 
 def passage_dedup_digest(spark, sf_dir: str) -> DataFrame:
     """Remove repeated passages from the documents table; return counts and a digest of what is kept."""
-    return _applied(spark.read.parquet(f"{sf_dir}/documents.parquet"), WINDOW_WORDS, False).drop("tag")
+    texts = sx.tagged(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    marked = sx.with_finds(texts, repeated_windows(texts, WINDOW_WORDS))
+    return marked.mapInArrow(lambda b: _digested(b, WINDOW_WORDS), "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -29,31 +29,33 @@ RULES = {
 SAMPLE_ROWS = 1_000
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL in which ``body`` uses a value by name, so that it is computed once a row wherever the optimizer moves it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+_WINDOWS = "transform(slice(w, 1, greatest(size(w) - 2, 0)), (x, i) -> xxhash64(x, w[i + 1], w[i + 2]))"
+#: Places of the windows that equal a neighbour in the sorted list, in order of the text.
+_PLACES = "sort_array(transform(filter(r, (x, i) -> x.h <=> get(r, i - 1).h or x.h <=> get(r, i + 1).h), x -> x.i))"
+_REPEAT_WORDS = _let("h", _WINDOWS, "if(size(array_distinct(h)) = size(h), 0L, " + _let("r", "sort_array(transform(h, (x, i) -> struct(x as h, i as i)))", _let(
+    "p", _PLACES, "aggregate(transform(p, (x, i) -> least(3, coalesce(get(p, i + 1), x + 3) - x)), 0L, (n, x) -> n + x)")) + ")")
+_MEASURES = {
+    "_by_word": _let("w", f"coalesce({_WORDS}, array())", f"struct(size(w) as n_words, length(array_join(w, '')) as word_chars, {_REPEAT_WORDS} as n_repeat_words)"),
+    "_by_line": _let("l", f"coalesce({_LINES}, array())", "size(l) - size(array_distinct(l))"),
+    "_symbols": "coalesce(length(regexp_replace(text, '[^#*$%&|<>]+', '')), 0)",
+}
+_NAMED = {"n_words": "_by_word.n_words", "word_chars": "_by_word.word_chars", "n_symbols": "_symbols", "n_dup_lines": "_by_line", "n_repeat_words": "_by_word.n_repeat_words"}
+
+
 def measures(documents: DataFrame) -> DataFrame:
     """The documents with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
     word_chars counts the characters in words, n_symbols those of #*$%&|<>, n_dup_lines the lines with a word that
     equal an earlier line, n_repeat_words the words in windows of three words that the text has twice or more.
     """
-    # Each step names what the next uses more than once, so that it is computed once a row.
-    steps = [
-        {"_words": f"coalesce({_WORDS}, array())", "_lines": f"coalesce({_LINES}, array())"},
-        {"_windows": "transform(slice(_words, 1, greatest(size(_words) - 2, 0)), (w, i) -> xxhash64(w, _words[i + 1], _words[i + 2]))"},
-        {"_repeated": "if(size(array_distinct(_windows)) = size(_windows), array(), sort_array(transform(_windows, (x, i) -> struct(x, i))))"},
-        # Places of windows that equal a neighbour in the sorted list, in order of the text.
-        {"_places": "sort_array(transform(filter(_repeated, (r, i) -> r.x <=> get(_repeated, i - 1).x or r.x <=> get(_repeated, i + 1).x), r -> r.i))"},
-        {
-            "n_words": "cast(size(_words) as long)",
-            "word_chars": "cast(length(array_join(_words, '')) as long)",
-            "n_symbols": "cast(coalesce(length(regexp_replace(text, '[^#*$%&|<>]+', '')), 0) as long)",
-            "n_dup_lines": "cast(size(_lines) - size(array_distinct(_lines)) as long)",
-            "n_repeat_words": "aggregate(transform(_places, (p, i) -> least(3, coalesce(get(_places, i + 1), p + 3) - p)), 0L, (n, x) -> n + x)",
-        },
-    ]
-    columns = documents.columns
-    for step in steps:
-        documents = documents.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return documents.select(*[c for c in columns if c not in steps[-1]], *steps[-1])
+    columns = [c for c in documents.columns if c not in _NAMED]
+    measured = documents.select(*columns, *[F.expr(sql).alias(name) for name, sql in _MEASURES.items()])
+    return measured.select(*columns, *[F.expr(sql).cast("long").alias(name) for name, sql in _NAMED.items()])
 
 
 def cascade_order(documents: DataFrame, rules: dict[str, str]) -> list[str]:
@@ -89,9 +91,9 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
 
     NULL and empty texts have too few words and go. Repeated rows share their verdict.
     """
-    columns = documents.columns
-    passed = documents.where("text is not null").where(~rejected(cascade_order(documents, RULES), RULES))
-    return measures(passed.select(F.struct(*columns).alias("_row"), "text")).where(f"not ({REPETITION})").select("_row.*")
+    repeating = _let("w", _WORDS, f"100 * {_REPEAT_WORDS} > 50 * size(w)")
+    rules = RULES | {"repetition": repeating}
+    return documents.where("text is not null").where(~rejected(cascade_order(documents, rules), rules))
 
 
 def quality_verdicts(spark, sf_dir: str) -> DataFrame:

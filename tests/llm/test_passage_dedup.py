@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from casaml.llm.passage_dedup import remove_repeated_passages
+from casaml.llm.passage_dedup import cut_passages, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -41,8 +41,12 @@ def test_matches_definition(spark, window):
         rows.append((1000 - 7 * i, rng.choice([" ", "\n", "\t \r"]).join(parts)))
     rows += [(5, None), (6, ""), (7, "  \n "), (8, rows[3][1]), (8, rows[3][1]), (8, passages[0] + " a"), (None, passages[0]), (9, "word " * 3000)]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, tag string, found int").repartition(5)
-    got = sorted(map(tuple, remove_repeated_passages(docs, window).collect()), key=repr)
-    assert got == brute(rows, window)
+    got = sorted(map(tuple, cut_passages(docs, window).collect()), key=repr)
+    want = brute(rows, window)
+    assert got == want
+    whole = {(r.doc_id, r.text, r.tag, r.found) for r in remove_repeated_passages(docs, window).collect()}
+    texts = {(i, t) for i, n, gone, t in want if gone and gone < n} | {(i, t) for i, t in rows if (i, len(WORD.findall(t or '')), 0) in {w[:3] for w in want}}
+    assert whole == {(i, t, 'x', 1) for i, t in texts}
 
 
 def test_empty_table(spark):
