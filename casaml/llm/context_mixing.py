@@ -95,7 +95,7 @@ class _Learner:
                 gate = _gate(inputs)
                 mixed = np.einsum("ij,ij->i", inputs, self.weights[gate])
                 chance = _logistic(mixed)
-                np.add.at(self.map, (gate, _level(mixed), value), times)
+                self.map += np.bincount((gate * LEVELS + _level(mixed)) * 2 + value, times, self.map.size).reshape(self.map.shape)
                 for g in range(1, ORDERS + 1):
                     own = np.flatnonzero(gate == g)
                     x = inputs[own]
