@@ -46,11 +46,11 @@ def ordinal_code(c: Column, mapping: Mapping[str, int]) -> Column:
     """Whole-value recode of upper-cased text to an integer code.
 
     Values found in ``mapping`` take its code; any other value becomes the integer it spells, or
-    NULL when it spells none (``try_cast`` never raises, even under ANSI mode).
+    NULL when it spells none; spaces around a numeral make it none (``try_cast`` never raises, even under ANSI mode).
     """
     text = normalize_case(c)
     lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
-    return F.coalesce(F.try_element_at(lookup, text).cast("int"), text.try_cast("int"))
+    return F.coalesce(F.try_element_at(lookup, text).cast("int"), F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int")))
 
 
 def log10_label(c: Column) -> Column:

@@ -208,3 +208,32 @@ def test_copula_fit_table(spark, small_dir):
         if r["part"] == "level_share":
             shares[r["column"]] = shares.get(r["column"], 0.0) + r["value"]
     assert len(shares) == 43 and all(v == pytest.approx(1.0) for v in shares.values())
+
+
+def test_daily_counts_lose_nothing_when_the_newest_files_of_a_folder_come_first(spark, small_dir, tmp_path):
+    whole = spark.read.parquet(f"{small_dir}/listing_feed.parquet")
+    feed_folder, sink, checkpoint = tmp_path / "listing_feed.parquet", str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    feed_folder.mkdir()
+    for part, months in enumerate(("month(listed_at) > 8", "month(listed_at) between 5 and 8", "month(listed_at) < 5")):
+        whole.where(months).coalesce(1).write.parquet(str(tmp_path / f"part{part}"))
+        for file in (tmp_path / f"part{part}").glob("part-*.parquet"):
+            (feed_folder / f"{part}.parquet").write_bytes(file.read_bytes())
+        streaming.run_daily_counts(spark, str(feed_folder), sink, checkpoint)
+    assert_same_rows(streaming.read_daily_counts(spark, sink), duck(small_dir), DAILY_SQL)
+
+
+def test_fidelity_of_columns_without_values(spark):
+    full = spark.createDataFrame([(1, 1, "a", 2, "x"), (2, 2, "b", 3, "y")], "id long, n int, s string, m int, t string")
+    empty = full.selectExpr("id", "cast(null as int) n", "cast(null as string) s", "m", "t")
+    for real, other in ((full, empty), (empty, full), (empty, empty)):
+        rows = {r["column"]: r["similarity"] for r in synth.fidelity(real, other, "id").collect()}
+        assert rows["n"] is None and rows["s"] is None and rows["m"] == rows["t"] == 1.0 and rows["overall"] == 100.0
+
+
+def test_integer_codes_are_not_trimmed(spark):
+    from pyspark.sql import functions as F
+
+    from casaml.functions.scalar import ordinal_code
+
+    df = spark.createDataFrame([("5",), ("5 ",), (" 7",), ("gd",), ("-3",), ("x",)], "v string")
+    assert [r[0] for r in df.select(ordinal_code(F.col("v"), {"GD": 4})).collect()] == [5, None, None, 4, -3, None]
