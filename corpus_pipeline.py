@@ -7,7 +7,6 @@ session's shared folder and hands it to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casaml.llm.near_dedup import keep_one_of_each
 from casaml.llm.passage_dedup import remove_repeated_passages
