@@ -24,7 +24,9 @@ from casaml.llm.storage import stored
 from casaml.llm.textbytes import eight_bytes, ragged, slices, span_codes, utf8, word_spans
 
 ORDERS = 5
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 8_000_000
+#: A task learns its first weights from this much text and then from slices that double in length.
+FIRST_SLICE_BYTES = 500_000
 #: Slots of a context's table, as a power of two: one for so many bytes of text, within bounds.
 BYTES_PER_SLOT, SLOT_BITS = 256, (16, 22)
 BLOCK_BITS = 16
@@ -91,16 +93,17 @@ class _Learner:
             value = ((grams >> np.uint64(47 - bit)) & np.uint64(1)).astype(np.int64)
             slots = [_slots(grams, order + 1, bit, self.bits) for order in range(ORDERS)]
             if self.seen:
-                inputs = np.stack([_odds(*self.counts[k][slots[k]].T) for k in range(ORDERS)], axis=1)
+                inputs = np.stack([_odds(*self.counts[k].take(slots[k], axis=0).T) for k in range(ORDERS)], axis=1)
                 gate = _gate(inputs)
-                mixed = np.einsum("ij,ij->i", inputs, self.weights[gate])
+                mixed = np.einsum("ij,ij->i", inputs, self.weights.astype(np.float32).take(gate, axis=0))
                 chance = _logistic(mixed)
                 self.map += np.bincount((gate * LEVELS + _level(mixed)) * 2 + value, times, self.map.size).reshape(self.map.shape)
+                error, spread = times * (value.astype(np.float32) - chance), times * chance * (1 - chance)
                 for g in range(1, ORDERS + 1):
                     own = np.flatnonzero(gate == g)
-                    x = inputs[own]
-                    slope[g] += x.T @ (times[own] * (value[own] - chance[own]))
-                    bend[g] += (x * (times[own] * chance[own] * (1 - chance[own]))[:, None]).T @ x
+                    x = inputs.take(own, axis=0)
+                    slope[g] += x.T @ error[own]
+                    bend[g] += (x * spread[own, None]).T @ x
             for k in range(ORDERS):
                 flat = self.counts[k].reshape(-1)
                 np.add.at(flat, 2 * slots[k] + value, times)
@@ -110,16 +113,25 @@ class _Learner:
         self.seen += int(times.sum())
 
 
+def _growing(batches):
+    """Slices of the texts for one task to learn from, each twice as long as the last up to SLICE_BYTES."""
+    size = FIRST_SLICE_BYTES
+    for batch in batches:
+        while batch.num_rows:
+            part = next(slices(iter([batch]), "text", size))
+            yield part
+            batch, size = batch.slice(part.num_rows), min(2 * size, SLICE_BYTES)
+
+
 def _learned(texts: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log-odds of all slots, mixer weights and final map, from all training texts."""
     block = 1 << min(BLOCK_BITS, bits)
 
     def learn(batches):
         learner = None
-        for batch in slices(batches, "text", SLICE_BYTES):
+        for batch in _growing(batches):
             learner = learner or _Learner(bits)
-            for at in range(0, len(batch), max(1, -(-len(batch) // 2))):
-                learner.read(_grams(batch.slice(at, max(1, -(-len(batch) // 2))))[0])
+            learner.read(_grams(batch)[0])
         if learner:
             counts = learner.counts.reshape(-1, 2 * block)
             yield pa.RecordBatch.from_pydict({"part": pa.array([*range(len(counts)), -1], pa.int32()), "data": [*(pa.compress(np.minimum(c, 2**32 - 1).astype(np.uint32), codec="zstd", asbytes=True) for c in counts),
@@ -148,9 +160,9 @@ def _log10_chance(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.nda
     odds, weights, levels = model
     bits, total = int(odds.shape[1]).bit_length() - 1, np.zeros(len(grams))
     for bit in range(8):
-        inputs = np.stack([odds[k][_slots(grams, k + 1, bit, bits)] for k in range(ORDERS)], axis=1).astype(np.float32)
+        inputs = np.stack([odds[k].take(_slots(grams, k + 1, bit, bits)) for k in range(ORDERS)], axis=1).astype(np.float32)
         gate = _gate(inputs)
-        mixed = np.einsum("ij,ij->i", inputs, weights[gate])
+        mixed = np.einsum("ij,ij->i", inputs, weights.take(gate, axis=0))
         mixed = (mixed + levels[gate, _level(mixed)]) / 2
         total -= np.logaddexp(0, np.where((grams >> np.uint64(47 - bit)) & np.uint64(1), -mixed, mixed))
     return total / math.log(10)
