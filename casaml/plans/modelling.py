@@ -8,7 +8,6 @@ fit while NULLs remain, and fits encoders on the train split only.
 from __future__ import annotations
 
 import json
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,18 +15,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaml.functions.hashing import fold_number, split_label
 from casaml.operators import cleaning, encoding, models
 from casaml.operators.prepare import derive, fill_constant
-from casaml.operators.relational import table_shape, union_all
+from casaml.operators.relational import preview, table_shape, union_all, unpivot_columns
 from casaml.operators.roles import ColumnRoles, column_roles
 from casaml.plans import housing
 from casaml.session import fresh_dir
-
-log = logging.getLogger(__name__)
+from casaml.sources.tables import read_table
 
 SPLIT = "split"
 FOLD = "fold"
@@ -123,10 +121,10 @@ def train_job(spark: SparkSession, sales: DataFrame, model_dir: str | None,
     if synthetic is not None:
         for name, df in (("real", sales), ("synthetic", synthetic)):
             shape = table_shape(df, name).first()
-            log.info("before appending: %s has %d rows and %d columns", name, shape["rows"], shape["columns"])
+            print(f"before appending: {name} has {shape['rows']} rows and {shape['columns']} columns")
         rows = union_all([sales, synthetic.select(*sales.columns)])
         shape = table_shape(rows, "combined").first()
-        log.info("after appending: %d rows and %d columns", shape["rows"], shape["columns"])
+        print(f"after appending: {shape['rows']} rows and {shape['columns']} columns")
     split_df = with_split(housing.prepare_houses(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_price_model(split_df)
@@ -153,7 +151,7 @@ def train_price_model_augmented(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def score_job(spark: SparkSession, listings: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
-    """Price unlabelled listings with saved models and write ``Id,SalePrice`` as headered CSV.
+    """Price unlabelled listings with saved models, write ``Id,SalePrice`` as headered CSV and show five of them.
 
     Fails, naming the columns, when a continuous feature is still NULL after preparation.
     Scoring is a narrow projection: no shuffle, one pass over the listings.
@@ -161,10 +159,17 @@ def score_job(spark: SparkSession, listings: DataFrame, model_dir: str, out_dir:
     model = load_price_model(model_dir)
     prepared = housing.prepare_houses(listings)
     guard(prepared, list(model.roles.continuous))
+    predictions = write_predictions(model, prepared, out_dir)
+    preview(predictions, 5, housing.KEY).show()
+    return predictions
+
+
+def write_predictions(model: PriceModel, prepared: DataFrame, out_dir: str) -> DataFrame:
+    """Write the prices of prepared listings as ``Id,SalePrice``, overwriting, and read them back."""
     scored = model.predict(prepared).select(F.col(housing.KEY).alias("Id"),
                                              F.col(models.PREDICTION).cast("double").alias("SalePrice"))
     scored.write.mode("overwrite").option("header", True).csv(out_dir)
-    return read_predictions(spark, out_dir)
+    return read_predictions(prepared.sparkSession, out_dir)
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -179,6 +184,62 @@ def score_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_job(spark, housing.load_listings(spark, base_dir), model_dir, fresh_dir(spark, "listing-prices"))
 
 
+def null_features(names) -> Column:
+    """The names of those columns that are NULL in a row, in order and joined by commas; NULL when there are none."""
+    return F.nullif(F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in sorted(names)]), F.lit(""))
+
+
+def score_complete_listings(spark: SparkSession, listings: DataFrame, model_dir: str, out_dir: str, quarantine_dir: str) -> DataFrame:
+    """Price the listings that have all continuous features; write the others, with what they lack, to a quarantine table."""
+    model = load_price_model(model_dir)
+    prepared = housing.prepare_houses(listings).withColumn("null_features", null_features(model.roles.continuous))
+    held = prepared.where("null_features is not null").select(housing.KEY, "null_features")
+    held.write.mode("overwrite").parquet(quarantine_dir)
+    priced = write_predictions(model, prepared.where("null_features is null"), out_dir)
+    return priced.withColumn("null_features", F.lit(None).cast("string")).unionByName(
+        spark.read.schema(held.schema).parquet(quarantine_dir).withColumn(housing.LABEL, F.lit(None).cast("double")))
+
+
+def score_listings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save the deployed model, then price every listing draft that is complete enough."""
+    model_dir = fresh_dir(spark, "price-model")
+    train_job(spark, housing.load_sales(spark, base_dir), model_dir)
+    return score_complete_listings(spark, read_table(spark, base_dir, "listing_drafts"), model_dir,
+                                   fresh_dir(spark, "draft-prices"), fresh_dir(spark, "draft-quarantine"))
+
+
+def holdout_error_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean error and RMSE of the deployed model on the holdout, per level of each categorical feature."""
+    _, model = train_job(spark, housing.load_sales(spark, base_dir), None)
+    holdout = split_prepared_sales(spark, base_dir).where(F.col(SPLIT) == "holdout")
+    errors = model.predict(holdout).withColumn("error", F.col(models.PREDICTION) - F.col(housing.LABEL))
+    levels = unpivot_columns(errors, ["error"], model.roles.categorical, variable="column", value="level")
+    return levels.groupBy("column", "level").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("error").alias("mean_error"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"))
+
+
+def backtest_price_model(spark: SparkSession, base_dir: str, years=(2007, 2008, 2009, 2010)) -> DataFrame:
+    """For each year, the fit on its sales of the deployed model trained on all earlier sales."""
+    prepared = housing.prepared_sales(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        guard(prepared)
+        roles = roles_for(prepared)
+        sold = [r["yr_sold"] for r in prepared.select("yr_sold").distinct().collect()]
+        results = []
+        for year in years:
+            if year not in sold or min(sold) >= year:
+                continue
+            train = prepared.where(F.col("yr_sold") < year)
+            encoders = fit_encoders(train, roles)
+            regressor = models.fit_elastic_net(encoders.transform(train), housing.LABEL)
+            test = regressor.transform(encoders.transform(prepared.where(F.col("yr_sold") == year)))
+            fit = models.regression_metrics(test, housing.LABEL).first()
+            results.append((year, train.count(), fit["rows"], fit["rmse"], fit["r2"]))
+    finally:
+        prepared.unpersist()
+    return spark.createDataFrame(results, "test_year int, train_rows bigint, test_rows bigint, rmse double, r2 double")
+
+
 def training_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Residuals of the deployed model on its training rows."""
     split_df = split_prepared_sales(spark, base_dir)
