@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casaml.functions import scalar
 from casaml.operators import cleaning, profile
 from casaml.operators.prepare import derive, fill_constant
-from casaml.operators.relational import integer_columns, string_columns, table_shape, unpivot_columns
+from casaml.operators.relational import string_columns, table_shape, unpivot_columns
 from casaml.plans import housing
 from casaml.sources.tables import HOUSE_TABLES, read_table
 
@@ -72,14 +72,12 @@ def _levels_sql(cols) -> str:
 
 def distinct_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stored values of every string column of sales."""
-    sales = _sales(spark, base_dir)
-    return profile.distinct_levels(sales, string_columns(sales))
+    return profile.distinct_levels(read_table(spark, base_dir, "house_sales"), list(housing.STRING_ATTRIBUTES))
 
 
 def level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequency of every value (NULL included) of every string column of sales."""
-    sales = _sales(spark, base_dir)
-    return profile.level_counts(sales, string_columns(sales))
+    return profile.level_counts(_sales(spark, base_dir, list(housing.STRING_ATTRIBUTES)), list(housing.STRING_ATTRIBUTES))
 
 
 DISTINCT_LEVELS_SQL = (_SALES + "SELECT DISTINCT col AS \"column\", level FROM ("
@@ -190,8 +188,8 @@ CORRELATION_MATRIX_SQL = correlation_matrix_sql(list(housing.INTEGER_ATTRIBUTES)
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of integer sales columns and the price, on
     unfilled data with pairwise deletion."""
-    sales = _sales(spark, base_dir)
-    cols = [c for c in integer_columns(sales, exclude=(housing.KEY, housing.LABEL))] + [housing.LABEL]
+    cols = [*housing.INTEGER_ATTRIBUTES, housing.LABEL]
+    sales = _sales(spark, base_dir, cols)
     rows = profile.pairwise_pearson(sales, cols)
     rows = [(a, b, n, 1.0 if a == b and r is not None else r) for a, b, n, r in rows]
     return spark.createDataFrame(rows, "col_a string, col_b string, n bigint, corr double")
@@ -199,8 +197,8 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares line of log(1 + price) on every integer attribute."""
-    sales = _sales(spark, base_dir)
-    cols = integer_columns(sales, exclude=(housing.KEY, housing.LABEL))
+    cols = list(housing.INTEGER_ATTRIBUTES)
+    sales = _sales(spark, base_dir, [*cols, housing.LABEL])
     target = sales.withColumn("__y", scalar.log1p_label(F.col(housing.LABEL)))
     return profile.target_moments(target, cols, "__y").select("feature", "n", "slope", "intercept", "r2")
 

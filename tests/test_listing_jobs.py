@@ -8,8 +8,10 @@ import uuid
 
 import pytest
 
-from casaml.plans import csvrun, feed, housing, modelling
+from casaml.plans import csvrun, feed, housing, modelling, profiling
 from casaml.sources import csv
+from casaml.sources import feed as feed_source
+from casaml.streaming import feed as streaming
 from compare import duck
 
 
@@ -95,3 +97,25 @@ def test_reconciliation_matches_plain_python(spark, mid_dir, odd_dir, which):
     if which == "mid":
         assert len(got) == len(want)
     assert set(got) == want
+
+
+def test_stream_sets_aside_a_listing_that_lost_a_feature(spark, small_dir):
+    """Made-up messages: a good version of a listing, then one without its lot area."""
+    folder = os.path.join(spark.sparkContext.getCheckpointDir(), f"lost-feature-{uuid.uuid4().hex[:8]}")
+    modelling.train_job(spark, housing.load_sales(spark, small_dir), f"{folder}/model")
+    good = feed.ingest_listing_feed(spark, small_dir).where("reject_reason is null and lot_area is not null").orderBy("event_id").first()
+    cells = good["payload"].split(",")
+    cells[feed.listing_fields().fieldNames().index("lot_area")] = "NA"
+    for event, payload, n_priced in ((1, good["payload"], 1), (2, ",".join(cells), 0)):
+        row = (event, 0, good["id"], good["listed_at"], good["received_at"], payload)
+        spark.createDataFrame([row], feed_source.FEED_SCHEMA).write.mode("append").parquet(f"{folder}/feed")
+        streaming.run_listing_prices(spark, f"{folder}/feed", f"{folder}/model", f"{folder}/sink", f"{folder}/checkpoint")
+        assert streaming.current_listing_prices(spark, f"{folder}/sink").count() == n_priced
+    held = streaming.quarantine_report(spark, f"{folder}/sink").collect()
+    assert [(r["event_id"], r["reject_reason"]) for r in held] == [(2, "missing lot_area")]
+
+
+def test_level_counts_read_text_columns_only(spark, small_dir, capsys):
+    profiling.level_counts(spark, small_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert scans and not any("lot_area" in line for line in scans)
