@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -79,10 +80,12 @@ def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: in
     """Mean held-out RMSE of every ``(reg, l1_ratio, max_iter)`` setting over the given folds.
 
     ``fold_col`` assigns rows to folds (a hash of the key, so folds do not change with
-    partitioning). The rows are best cached by the caller: every fit filters them by fold. Fits are independent distributed jobs submitted from ``parallelism`` plain driver
+    partitioning). Each fold's training and validation frames are cached once and shared by all
+    settings. Fits are independent distributed jobs submitted from ``parallelism`` plain driver
     threads, so several small jobs keep the executors busy at once.
     """
-    parts = [(df.where(F.col(fold_col) != k), df.where(F.col(fold_col) == k)) for k in range(folds)]
+    parts = [(df.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK),
+              df.where(F.col(fold_col) == k).persist(StorageLevel.MEMORY_AND_DISK)) for k in range(folds)]
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
 
     def held_out_rmse(task) -> float:
@@ -91,8 +94,13 @@ def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: in
         return float(evaluator.evaluate(model.transform(parts[k][1])))
 
     tasks = [(s, k) for s in settings for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rmses = list(pool.map(held_out_rmse, tasks))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rmses = list(pool.map(held_out_rmse, tasks))
+    finally:
+        for train, valid in parts:
+            train.unpersist()
+            valid.unpersist()
     return [(r, a, m, sum(rmses[i * folds:(i + 1) * folds]) / folds) for i, (r, a, m) in enumerate(settings)]
 
 
