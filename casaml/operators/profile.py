@@ -60,8 +60,8 @@ def group_mean(df: DataFrame, by: str, value: str) -> DataFrame:
     """``(by, n, mean_<value>, rank)``: rows and mean per group (NULL a group), ranked from the
     lowest mean, ties by group ascending with NULL last. The rank window runs over the
     aggregated groups only."""
-    agg = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("mean_price"))
-    w = Window.orderBy(F.col("mean_price").asc_nulls_last(), F.col(by).asc_nulls_last())
+    agg = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias(f"mean_{value}"))
+    w = Window.orderBy(F.col(f"mean_{value}").asc_nulls_last(), F.col(by).asc_nulls_last())
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
@@ -100,28 +100,27 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int | None
 def box_stats(long: DataFrame, value: str = "value") -> DataFrame:
     """Box-plot statistics per ``(column, level)`` of a long table with a numeric ``value``.
 
-    Quartiles are exact and interpolated (``percentile``, whose per-group state is a map of
-    distinct values to counts and is merged map-side, so a hot level is pre-aggregated). The
-    fences then join back to the rows as a small per-level table (broadcast once Spark has checked
-    its size) for the whisker pass: two passes over the rows in all.
+    Rows are first counted per distinct value, so a level that holds most rows is added up before it is
+    shuffled. Quartiles are exact and interpolated: a running count over a level's sorted values finds those at
+    the ranks around each quartile.
     """
-    v = F.col(value).cast("double")
-    rows = long.select("column", "level", v.alias("v")).where(F.col("v").isNotNull())
-    quart = rows.groupBy("column", "level").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    fences = quart.select("column", "level", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                          F.col("q")[2].alias("q3"))
-    fences = fences.withColumns({"__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-                                 "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    fences = fences.withColumnsRenamed({"column": "__c", "level": "__l"})
-    joined = rows.join(fences, rows["column"].eqNullSafe(fences["__c"]) & rows["level"].eqNullSafe(fences["__l"]))
-    # The quartiles ride along as grouping keys (one value per level), so no second join is needed.
-    out = joined.groupBy("__c", "__l", "n", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("v") >= F.col("__lo"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("__hi"), F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < F.col("__lo")) | (F.col("v") > F.col("__hi"))).alias("outliers"))
-    return out.select(F.col("__c").alias("column"), F.col("__l").alias("level"), "n", "q1", "median", "q3",
-                      "lower_whisker", "upper_whisker", "outliers")
+    values = long.select("column", "level", F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = values.groupBy("column", "level", "v").agg(F.count(F.lit(1)).alias("c"))
+    level = Window.partitionBy("column", "level")
+    so_far = level.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({"seen": F.sum("c").over(so_far), "n": F.sum("c").over(level)})
+
+    def quantile(share: float):
+        rank = F.lit(share) * (F.col("n") - 1)
+        below, above = (F.min(F.when(F.col("seen") > at(rank), F.col("v"))).over(level) for at in (F.floor, F.ceil))
+        return below + (rank - F.floor(rank)) * (above - below)
+
+    ranked = ranked.withColumns({"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("v") < F.col("q1") - reach, F.col("v") > F.col("q3") + reach
+    return ranked.groupBy("column", "level", "n", "q1", "median", "q3").agg(
+        F.min(F.when(~low, F.col("v"))).alias("lower_whisker"), F.max(F.when(~high, F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(low | high, F.col("c")).otherwise(0)).alias("outliers"))
 
 
 def pairwise_sums(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
@@ -149,13 +148,27 @@ def pairwise_sums(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
         names = [f"x{i}" for i in range(p)] + [f"s{i}" for i in range(p)] + [f"m{i}" for i in range(p)]
         vec = VectorAssembler(inputCols=names, outputCol="v").transform(values.select(parts)).select("v")
         gram = second_moments(vec, "v")
+        present = _pair_counts(values)
     finally:
         values.unpersist()
     if gram.size == 0:
         gram = np.zeros((3 * p, 3 * p))
     x, sq, m = slice(0, p), slice(p, 2 * p), slice(2 * p, 3 * p)
     centre = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
-    return {"n": np.rint(gram[m, m]), "sa": gram[x, m], "saa": gram[sq, m], "sab": gram[x, x], "centre": centre}
+    return {"n": present, "sa": gram[x, m], "saa": gram[sq, m], "sab": gram[x, x], "centre": centre}
+
+
+def _pair_counts(values: DataFrame) -> np.ndarray:
+    """For every pair of columns, the rows where neither is NULL. Rows are counted by their set of NULL columns."""
+    p = len(values.columns)
+    absent = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(i)) for i, c in enumerate(values.columns)]))
+    sets = values.groupBy(absent.alias("absent")).agg(F.count(F.lit(1)).alias("n"))
+    both = np.zeros((p, p), dtype=np.int64)
+    pairs = sets.select("n", "absent", F.explode("absent").alias("a")).select("n", "a", F.explode("absent").alias("b"))
+    for r in pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
+        both[r["a"], r["b"]] = r["n"]
+    alone = np.diag(both)
+    return values.count() - alone[:, None] - alone[None, :] + both
 
 
 def _pearson(n, sa, sb, saa, sbb, sab):
@@ -186,29 +199,19 @@ def pairwise_pearson(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str,
 def target_moments(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Per column x against ``target`` y, over rows where both are non-NULL: ``(feature, n, slope,
     intercept, r2, corr)`` of the least-squares line ``y = intercept + slope x``; NULL when x is
-    constant or fewer than two rows remain. One pass for all columns (see :func:`pairwise_sums`)."""
-    allc = list(cols) + [target]
-    s = pairwise_sums(df, allc)
-    t = len(cols)
-    rows = []
-    for i, c in enumerate(cols):
-        n = int(s["n"][i, t])
-        sx, sy = float(s["sa"][i, t]), float(s["sa"][t, i])
-        sxx, syy, sxy = float(s["saa"][i, t]), float(s["saa"][t, i]), float(s["sab"][i, t])
-        slope = intercept = r2 = corr = None
-        if n >= 2:
-            vxx, vyy, cxy = sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n
-            if vxx > 1e-12 * max(sxx, 1e-300):
-                slope = cxy / vxx
-                mx = sx / n + float(s["centre"][i])
-                my = sy / n + float(s["centre"][t])
-                intercept = my - slope * mx
-                if vyy > 1e-12 * max(syy, 1e-300):
-                    corr = float(max(-1.0, min(1.0, cxy / math.sqrt(vxx * vyy))))
-                    r2 = corr * corr
-        rows.append((c, n, slope, intercept, r2, corr))
-    return df.sparkSession.createDataFrame(
-        rows, "feature string, n bigint, slope double, intercept double, r2 double, corr double")
+    constant or fewer than two rows remain. One keyed aggregate, added up before it is shuffled."""
+    pairs = unpivot_columns(df.withColumn("__target", F.col(target).cast("double")), ["__target"], cols,
+                            as_type="double", variable="feature", value="x")
+    sums = pairs.groupBy("feature").agg(*[
+        getattr(F, f"regr_{part}")("__target", "x").alias(part) for part in ("count", "avgx", "avgy", "sxx", "syy", "sxy")])
+    # A table without rows still has one line per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    corr = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / (F.sqrt("sxx") * F.sqrt("syy")))
+    corr = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    return names.join(sums, "feature", "left").select(
+        "feature", F.coalesce("count", F.lit(0)).cast("bigint").alias("n"), slope.alias("slope"),
+        (F.col("avgy") - slope * F.col("avgx")).alias("intercept"), (corr * corr).alias("r2"), corr.alias("corr"))
 
 
 def moments(vectors: DataFrame, col: str) -> tuple[float, np.ndarray, np.ndarray]:

@@ -101,7 +101,8 @@ SELECT col AS "column", level AS top_level, n / total AS share FROM r WHERE k =
 
 def neighbourhood_mean_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sale price per neighbourhood, ranked from cheapest."""
-    return profile.group_mean(_sales(spark, base_dir, ["neighborhood", housing.LABEL]), "neighborhood", housing.LABEL)
+    means = profile.group_mean(_sales(spark, base_dir, ["neighborhood", housing.LABEL]), "neighborhood", housing.LABEL)
+    return means.withColumnRenamed(f"mean_{housing.LABEL}", "mean_price")
 
 
 NEIGHBOURHOOD_MEAN_PRICE_SQL = _SALES + """

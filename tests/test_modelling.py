@@ -364,10 +364,18 @@ def test_tiny_p_values_stay_finite():
 
 
 def test_exploration_report_sections(spark, small_dir):
-    from casaml.plans import report
+    from casaml.plans import profiling, report
     rows = report.sales_exploration_report(spark, small_dir).collect()
     sections = {r["section"] for r in rows}
     assert sections >= {"shape", "price_histogram", "neighbourhood_mean_price", "top_correlations",
-                        "top_categoricals", "models"}
+                        "top_categoricals", "models", "log_price_histogram", "price_density", "recursive_elimination"}
+    for section, table, name, value in (
+            ("level_counts", profiling.level_counts, lambda r: f"{r['column']}={r['level'] or 'NULL'}", "n"),
+            ("box_plots", profiling.box_stats_by_level, lambda r: f"{r['column']}={r['level'] or 'NULL'}", "median"),
+            ("correlation_matrix", profiling.correlation_matrix, lambda r: f"{r['col_a']} {r['col_b']}", "corr"),
+            ("trend_lines", profiling.trend_lines, lambda r: r["feature"], "slope")):
+        want = {name(r): r[value] for r in table(spark, small_dir).collect()}
+        assert {r["name"]: r["value"] for r in rows if r["section"] == section} == pytest.approx(want)
     models_rows = [r for r in rows if r["section"] == "models"]
     assert len(models_rows) == 6 and {r["name"] for r in models_rows} == {"lasso", "tuned", "gbt"}
+    assert all(r["value"] > 0.5 for r in models_rows if r["detail"].startswith("holdout"))

@@ -125,3 +125,17 @@ def test_constant_column_has_null_correlation(spark):
     rows = {(a, b): (n, r) for a, b, n, r in profile.pairwise_pearson(df, ["a", "b", "y"])}
     assert rows[("a", "b")] == (3, None)
     assert rows[("a", "y")][0] == 2 and rows[("a", "y")][1] == pytest.approx(1.0)
+
+
+def test_pair_counts_are_exact_with_nulls_everywhere(spark):
+    rows = [(None if i % 2 else 1.0 * i, None if i % 3 else 2.0 * i, float(i), None) for i in range(60)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    counts = {(a, b): n for a, b, n, _ in profile.pairwise_pearson(df, df.columns)}
+    for i, a in enumerate(df.columns):
+        for j, b in enumerate(df.columns):
+            assert counts[(a, b)] == sum(r[i] is not None and r[j] is not None for r in rows)
+
+
+def test_lines_of_a_table_without_rows(spark):
+    empty = spark.createDataFrame([], "a int, y double")
+    assert [tuple(r) for r in profile.target_moments(empty, ["a"], "y").collect()] == [("a", 0, None, None, None, None)]
