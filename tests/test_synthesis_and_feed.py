@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -87,6 +88,20 @@ def test_copula_round_trip_keeps_types_levels_and_correlation(spark):
     assert score["overall"] > 90
 
 
+def test_copula_keeps_every_level_of_a_column_with_many(spark):
+    # One level holds a third of the rows, 1,500 others and NULL share the rest.
+    names = ["common" if i % 3 == 0 else None if i % 50 == 1 else f"level {i % 1501}" for i in range(9000)]
+    real = spark.createDataFrame([(i, i % 7, s, "ab"[i % 2]) for i, s in enumerate(names)], "id bigint, n int, s string, t string")
+    model = synth.copula_fit(real, "id", max_levels=1000)
+    assert "s" not in model.levels and "t" in model.levels
+    shares = {r["level"]: r["value"] for r in synth.copula_frame(spark, model).where("part = 'level_share' and column = 's'").collect()}
+    assert shares == pytest.approx({s: n / 9000 for s, n in Counter(names).items()})
+    sample = synth.copula_sample(spark, model, 9000, seed=3, first_key=9000)
+    got = [r["s"] for r in sample.collect()]
+    assert sample.schema == real.schema and len(got) == 9000 and set(got) <= set(names)
+    assert len(set(got)) > 1300 and got.count("common") == pytest.approx(3000, rel=0.1) and None in got
+
+
 def test_generated_sales_keys_clear_of_real(spark, small_dir):
     scores = {r["column"]: r["similarity"] for r in synthesis.generate_synthetic_sales(spark, small_dir).collect()}
     assert scores["overall"] > 80
