@@ -100,17 +100,19 @@ def test_reconciliation_matches_plain_python(spark, mid_dir, odd_dir, which):
 
 
 def test_stream_sets_aside_a_listing_that_lost_a_feature(spark, small_dir):
-    """Made-up messages: a good version of a listing, then one without its lot area."""
+    """Made-up messages: a good version of a listing, one without its lot area, then a good one. Each batch folds those before it."""
     folder = os.path.join(spark.sparkContext.getCheckpointDir(), f"lost-feature-{uuid.uuid4().hex[:8]}")
     modelling.train_job(spark, housing.load_sales(spark, small_dir), f"{folder}/model")
     good = feed.ingest_listing_feed(spark, small_dir).where("reject_reason is null and lot_area is not null").orderBy("event_id").first()
     cells = good["payload"].split(",")
     cells[feed.listing_fields().fieldNames().index("lot_area")] = "NA"
-    for event, payload, n_priced in ((1, good["payload"], 1), (2, ",".join(cells), 0)):
+    for event, payload, n_priced in ((1, good["payload"], 1), (2, ",".join(cells), 0), (3, good["payload"], 1)):
         row = (event, 0, good["id"], good["listed_at"], good["received_at"], payload)
         spark.createDataFrame([row], feed_source.FEED_SCHEMA).write.mode("append").parquet(f"{folder}/feed")
-        streaming.run_listing_prices(spark, f"{folder}/feed", f"{folder}/model", f"{folder}/sink", f"{folder}/checkpoint")
+        streaming.run_listing_prices(spark, f"{folder}/feed", f"{folder}/model", f"{folder}/sink", f"{folder}/checkpoint", fold_every=1)
         assert streaming.current_listing_prices(spark, f"{folder}/sink").count() == n_priced
+    snapshots = spark.read.parquet(f"{folder}/sink/snapshots").select("batch", "event_id").collect()
+    assert sorted(map(tuple, snapshots)) == [(1, 1), (2, 2)]
     held = streaming.quarantine_report(spark, f"{folder}/sink").collect()
     assert [(r["event_id"], r["reject_reason"]) for r in held] == [(2, "missing lot_area")]
 
