@@ -37,15 +37,25 @@ _LOWER[ord("A"): ord("Z") + 1] += 32
 
 
 def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each text and its end: the byte after the five before it, and the text's row."""
+    """For each byte of each text and its end: the byte after the five before it. Also how many there are of each text."""
     data, offsets = utf8(batch.column("text"))
-    doc = np.repeat(np.arange(len(batch)), np.diff(offsets))
-    spread = np.zeros(len(data) + (ORDERS + 1) * len(batch) + 8, np.uint8)
-    spread[np.arange(len(data)) + ORDERS + (ORDERS + 1) * doc] = _LOWER[data]
-    sizes = np.diff(offsets) + 1
-    rows = np.repeat(np.arange(len(batch)), sizes)
-    at = np.arange(len(rows)) + ORDERS * rows
-    return eight_bytes(spread)[at] & np.uint64((1 << 48) - 1), rows
+    # Texts lie apart by an end and a gap as long as a context. Masks mark their places in a tenth of the memory of indexes.
+    ends = offsets[1:] + (ORDERS + 1) * np.arange(len(batch))
+    inside = np.ones(len(data) + (ORDERS + 1) * len(batch), bool)
+    for k in range(1, ORDERS + 1):
+        inside[ends + k] = False
+    spread = np.zeros(len(inside) + ORDERS + 8, np.uint8)
+    starts = inside.copy()
+    inside[ends] = False
+    spread[ORDERS: ORDERS + len(inside)][inside] = _LOWER[data]
+    grams = eight_bytes(spread)[: len(starts)][starts]
+    grams &= np.uint64((1 << 48) - 1)
+    return grams, np.diff(offsets) + 1
+
+
+def _heads(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
 def _slots(grams: np.ndarray, order: int, bit: int, bits: int) -> np.ndarray:
@@ -86,8 +96,10 @@ class _Learner:
         self.seen = 0
 
     def read(self, grams: np.ndarray) -> None:
-        grams, times = np.unique(grams, return_counts=True)
-        times = times.astype(np.float32)
+        grams.sort()
+        heads = _heads(grams)
+        times = np.diff(heads, append=len(grams)).astype(np.float32)
+        grams = grams[heads]
         slope, bend = np.zeros_like(self.weights), np.zeros_like(self.curve)
         for bit in range(8):
             value = ((grams >> np.uint64(47 - bit)) & np.uint64(1)).astype(np.int64)
@@ -173,12 +185,14 @@ def _scored(texts: DataFrame, model) -> DataFrame:
 
     def run(batches):
         for batch in slices(batches, "text", SLICE_BYTES):
-            grams, rows = _grams(batch)
-            order = np.argsort(grams)
-            ordered = grams[order]
-            heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            each = np.empty(len(grams))
-            each[order] = np.repeat(_log10_chance(ordered[heads], shared.value), np.diff(np.concatenate([heads, [len(grams)]])))
+            grams, sizes = _grams(batch)
+            order = np.argsort(grams).astype(np.int32 if len(grams) < 2**31 else np.int64)
+            grams.sort()
+            heads = _heads(grams)
+            times, grams = np.diff(heads, append=len(grams)), grams[heads]
+            each = np.empty(len(order))
+            each[order] = np.repeat(_log10_chance(grams, shared.value), times)
+            rows = np.repeat(np.arange(len(batch)), sizes)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "score": np.bincount(rows, each, len(batch))})
 
     return texts.mapInArrow(run, "doc_id long, tag int, score double")
