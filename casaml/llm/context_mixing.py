@@ -1,12 +1,15 @@
 """Scores of texts under a context-mixing language model.
 
-The model predicts a text bit by bit. For each of the last one to five bytes as a context, a hashed table
-holds how often the next bit was 0 and 1; each gives a prediction. A logistic mixer adds up their log-odds with
-weights that a gate picks: the longest context that was seen before. A last map corrects the mixed probability
-by what came true at that level. The tables are counted over all training texts. Weights and map are learned
-online: each task predicts its next slice of texts from what it has read before, and their results are pooled.
-
-Texts repeat most of their strings of six bytes, so each is predicted once per slice.
+The model predicts a text bit by bit. For each of the last one to five bytes as a context, it knows how often
+the next bit was 0 and 1; each gives a prediction. A logistic mixer adds up their log-odds with weights that a
+gate picks: the longest context that was seen before. A last map corrects the mixed probability by what came
+true at that level. Weights and map are learned online: each task predicts its next slice of texts from what it
+has read before, and their results are pooled.
+
+Contexts are counted exactly over all training texts, however many there are. No task holds all counts: each
+slice of texts sends its distinct strings of six bytes to groups by the three bytes before the last one. There,
+all counts of contexts of three bytes and more meet, and each string is predicted once for all texts. Those of
+shorter contexts are few in any corpus and known everywhere.
 """
 
 from __future__ import annotations
@@ -21,15 +24,16 @@ from pyspark.sql import functions as F
 
 from casaml.llm import suffixes as sx
 from casaml.llm.storage import stored
-from casaml.llm.textbytes import eight_bytes, ragged, slices, span_codes, utf8, word_spans
+from casaml.llm.textbytes import binary_rows, eight_bytes, mix, ragged, slices, span_codes, utf8, word_spans
 
 ORDERS = 5
 SLICE_BYTES = 8_000_000
 #: A task learns its first weights from this much text and then from slices that double in length.
 FIRST_SLICE_BYTES = 500_000
-#: Slots of a context's table, as a power of two: one for so many bytes of text, within bounds.
-BYTES_PER_SLOT, SLOT_BITS = 256, (16, 22)
-BLOCK_BITS = 16
+#: While weights are learned, counts are in hashed tables with this many slots, as a power of two. They start afresh after so much text.
+SLOT_BITS, LEARNER_BYTES = 20, 64_000_000
+#: Contexts up to this length are counted in one table; longer ones in groups by their last bytes, one more than this.
+SHARED_ORDERS = 2
 #: Steps of the map from mixed to final log-odds.
 LEVELS, REACH = 33, 8.0
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -58,13 +62,13 @@ def _heads(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
-def _slots(grams: np.ndarray, order: int, bit: int, bits: int) -> np.ndarray:
+def _slots(grams: np.ndarray, order: int, bit: int) -> np.ndarray:
     """Where a context's counts for one of the next byte's bits are: hashed from its bytes and the bits before."""
     symbol = grams >> np.uint64(40)
     context = (grams & np.uint64((1 << 40) - 1)) >> np.uint64(8 * (ORDERS - order))
     node = (symbol >> np.uint64(8 - bit)) | np.uint64(1 << bit)
     keys = ((context << np.uint64(8)) | node) * np.uint64(0x9E3779B97F4A7C15 + 2 * order)
-    return ((keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
+    return ((keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -85,11 +89,10 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
 
 
 class _Learner:
-    """What one task learns: counts of all contexts, and the mixer from predicting each slice before counting it."""
+    """Learns the mixer and the final map from predicting each slice before counting its contexts."""
 
-    def __init__(self, bits: int) -> None:
-        self.bits = bits
-        self.counts = np.zeros((ORDERS, 1 << bits, 2), np.float32)
+    def __init__(self) -> None:
+        self.counts = np.zeros((ORDERS, 1 << SLOT_BITS, 2), np.float32)
         self.weights = np.full((ORDERS + 1, ORDERS), 0.3)
         self.curve = np.tile(np.eye(ORDERS) * 1.0, (ORDERS + 1, 1, 1))
         self.map = np.zeros((ORDERS + 1, LEVELS, 2))
@@ -103,7 +106,7 @@ class _Learner:
         slope, bend = np.zeros_like(self.weights), np.zeros_like(self.curve)
         for bit in range(8):
             value = ((grams >> np.uint64(47 - bit)) & np.uint64(1)).astype(np.int64)
-            slots = [_slots(grams, order + 1, bit, self.bits) for order in range(ORDERS)]
+            slots = [_slots(grams, order + 1, bit) for order in range(ORDERS)]
             if self.seen:
                 inputs = np.stack([_odds(*self.counts[k].take(slots[k], axis=0).T) for k in range(ORDERS)], axis=1)
                 gate = _gate(inputs)
@@ -135,44 +138,66 @@ def _growing(batches):
             batch, size = batch.slice(part.num_rows), min(2 * size, SLICE_BYTES)
 
 
-def _learned(texts: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-odds of all slots, mixer weights and final map, from all training texts."""
-    block = 1 << min(BLOCK_BITS, bits)
+def _learned(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mixer weights and final map, from all training texts."""
 
     def learn(batches):
         learner = None
+
+        def result():
+            values = np.concatenate([[learner.seen], learner.weights.ravel() * learner.seen, learner.map.ravel()])
+            return pa.RecordBatch.from_pydict({"values": pa.array([values.tolist()], pa.list_(pa.float64()))})
+
         for batch in _growing(batches):
-            learner = learner or _Learner(bits)
+            learner = learner or _Learner()
             learner.read(_grams(batch)[0])
+            if learner.seen >= LEARNER_BYTES:
+                yield result()
+                learner = None
         if learner:
-            counts = learner.counts.reshape(-1, 2 * block)
-            yield pa.RecordBatch.from_pydict({"part": pa.array([*range(len(counts)), -1], pa.int32()), "data": [*(pa.compress(np.minimum(c, 2**32 - 1).astype(np.uint32), codec="zstd", asbytes=True) for c in counts),
-                                                                                                   np.concatenate([[learner.seen], learner.weights.ravel() * learner.seen, learner.map.ravel()]).tobytes()]})
+            yield result()
 
-    def add(table: pa.Table) -> pa.Table:
-        part, total = table["part"][0].as_py(), 0
-        for data in table["data"]:
-            total = total + (np.frombuffer(data.as_py(), float) if part < 0 else np.frombuffer(pa.decompress(data.as_buffer(), 8 * block, codec="zstd"), np.uint32).astype(float))
-        return pa.table({"part": pa.array([part], pa.int32()), "data": [(total if part < 0 else _odds(*total.reshape(-1, 2).T).astype(np.float16)).tobytes()]})
-
-    found = {r.part: r.data for r in texts.select("text").mapInArrow(learn, "part int, data binary").groupBy("part").applyInArrow(add, "part int, data binary").collect()}
+    sums = texts.select("text").mapInArrow(learn, "values array<double>").select(F.posexplode("values").alias("at", "value"))
+    found = {r[0]: r[1] for r in sums.groupBy("at").agg(F.sum("value")).collect()}
     if not found:
-        return np.zeros((ORDERS, 1 << bits), np.float16), np.zeros((ORDERS + 1, ORDERS)), np.zeros((ORDERS + 1, LEVELS))
-    pooled = np.frombuffer(found.pop(-1), float)
-    odds = np.frombuffer(b"".join(found[k] for k in sorted(found)), np.float16).reshape(ORDERS, -1)
+        return np.zeros((ORDERS + 1, ORDERS)), np.zeros((ORDERS + 1, LEVELS))
+    pooled = np.array([found[k] for k in sorted(found)])
     weights, levels = np.split(pooled[1:], [(ORDERS + 1) * ORDERS])
     zeros, ones = levels.reshape(ORDERS + 1, LEVELS, 2).transpose(2, 0, 1)
     middle = np.linspace(-REACH, REACH, LEVELS)
     prior = 20 * _logistic(middle)
-    return odds, weights.reshape(ORDERS + 1, ORDERS) / max(pooled[0], 1), np.log((ones + prior) / (zeros + 20 - prior))
+    return weights.reshape(ORDERS + 1, ORDERS) / max(pooled[0], 1), np.log((ones + prior) / (zeros + 20 - prior))
+
+
+def _followed(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes before each gram's last byte, and that byte in the lowest bits."""
+    context = (grams & np.uint64((1 << 40) - 1)) >> np.uint64(8 * (ORDERS - order))
+    return (context << np.uint64(8)) | (grams >> np.uint64(40))
 
 
-def _log10_chance(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """The log10 probability of each gram's last byte after the others."""
-    odds, weights, levels = model
-    bits, total = int(odds.shape[1]).bit_length() - 1, np.zeros(len(grams))
+def _counted(followed: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each of the last byte's bits after the context and the bits before, and the row of each element in them."""
+    own, back = np.unique(followed, return_inverse=True)
+    times, odds = np.bincount(back, times, len(own)), np.empty((len(own), 8), np.float16)
+    for bit in range(8):
+        heads = _heads(own >> np.uint64(8 - bit))
+        ones = np.add.reduceat(np.where((own >> np.uint64(7 - bit)) & np.uint64(1), times, 0), heads)
+        odds[:, bit] = np.repeat(_odds(np.add.reduceat(times, heads) - ones, ones), np.diff(heads, append=len(own)))
+    return odds, back
+
+
+def _log10_chance(grams: np.ndarray, times: np.ndarray, model) -> np.ndarray:
+    """The log10 probability of each gram's last byte after the others. All grams that share three bytes before the last must be given."""
+    (known, shared), weights, levels = model
+    tables = []
+    for order in range(1, ORDERS + 1):
+        if order <= SHARED_ORDERS:
+            tables.append((shared[order - 1], np.searchsorted(known[order - 1], _followed(grams, order))))
+        else:
+            tables.append(_counted(_followed(grams, order), times))
+    total = np.zeros(len(grams))
     for bit in range(8):
-        inputs = np.stack([odds[k].take(_slots(grams, k + 1, bit, bits)) for k in range(ORDERS)], axis=1).astype(np.float32)
+        inputs = np.stack([odds[:, bit].take(row) for odds, row in tables], axis=1).astype(np.float32)
         gate = _gate(inputs)
         mixed = np.einsum("ij,ij->i", inputs, weights.take(gate, axis=0))
         mixed = (mixed + levels[gate, _level(mixed)]) / 2
@@ -180,22 +205,93 @@ def _log10_chance(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.nda
     return total / math.log(10)
 
 
-def _scored(texts: DataFrame, model) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _groups(grams: np.ndarray, n_groups: int) -> np.ndarray:
+    """The group in which a gram is counted, by the bytes just before its last one."""
+    context = _followed(grams, SHARED_ORDERS + 1) >> np.uint64(8)
+    return (mix(context, context) % np.uint64(n_groups)).astype(np.int64)
+
+
+def _sent(texts: DataFrame, n_groups: int) -> DataFrame:
+    """For each slice of texts: its distinct grams by group, with how often training texts have them, and in group -1 the texts."""
 
     def run(batches):
-        for batch in slices(batches, "text", SLICE_BYTES):
+        task = TaskContext.get().partitionId()
+        for i, batch in enumerate(slices(batches, "text", SLICE_BYTES)):
             grams, sizes = _grams(batch)
-            order = np.argsort(grams).astype(np.int32 if len(grams) < 2**31 else np.int64)
+            known, known_times = np.unique(grams[np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes)], return_counts=True)
             grams.sort()
-            heads = _heads(grams)
-            times, grams = np.diff(heads, append=len(grams)), grams[heads]
-            each = np.empty(len(order))
-            each[order] = np.repeat(_log10_chance(grams, shared.value), times)
-            rows = np.repeat(np.arange(len(batch)), sizes)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "score": np.bincount(rows, each, len(batch))})
+            grams = grams[_heads(grams)]
+            times = np.zeros(len(grams), np.int32)
+            times[np.searchsorted(grams, known)] = known_times
+            group = _groups(grams, n_groups)
+            order = np.argsort(group, kind="stable")
+            heads = _heads(group[order])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.select(["doc_id", "tag", "text"]).schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch.select(["doc_id", "tag", "text"]))
+            rows = [(-1, 0, sink.getvalue().to_pybytes(), None)]
+            for own in np.split(order, heads[1:]):
+                rows.append((int(group[own[0]]), len(own), pa.compress(np.diff(grams[own], prepend=np.uint64(0)), codec="zstd", asbytes=True), pa.compress(times[own], codec="zstd", asbytes=True)))
+            grp, n, data, times = zip(*rows)
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([(task << 24) + i] * len(rows), pa.int64()), "grp": pa.array(grp, pa.int32()), "n": pa.array(n, pa.int32()), "data": pa.array(data, pa.binary()), "times": pa.array(times, pa.binary())})
+
+    return texts.mapInArrow(run, "slice long, grp int, n int, data binary, times binary")
+
+
+def _received(n: list[int], data: list[bytes], times: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of several slices, how often training texts have them, and where each slice's grams are among them."""
+    grams = np.concatenate([np.cumsum(np.frombuffer(pa.decompress(d, 8 * k, codec="zstd"), np.uint64), dtype=np.uint64) for k, d in zip(n, data)])
+    found = np.concatenate([np.frombuffer(pa.decompress(t, 4 * k, codec="zstd"), np.int32) for k, t in zip(n, times)])
+    grams, back = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(back, found, len(grams)), back
+
+
+def _shared_counts(sent: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each of the short contexts' lengths: the contexts with a byte after them, sorted, and the log-odds of its bits."""
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                grams, times, _ = _received(*(batch.column(c).to_pylist() for c in ("n", "data", "times")))
+                followed, back = np.unique(_followed(grams, SHARED_ORDERS), return_inverse=True)
+                yield pa.RecordBatch.from_pydict({"followed": followed.astype(np.int64), "times": np.bincount(back, times, len(followed))})
+
+    rows = sent.select("n", "data", "times").mapInArrow(run, "followed long, times double").groupBy("followed").agg(F.sum("times").alias("times")).toArrow()
+    followed, times = rows["followed"].to_numpy().astype(np.uint64), rows["times"].to_numpy()
+    known, odds = [], []
+    for order in range(1, SHARED_ORDERS + 1):
+        part = followed & np.uint64(255) | (followed >> np.uint64(8 * (SHARED_ORDERS - order + 1)) << np.uint64(8))
+        known.append(np.unique(part))
+        odds.append(_counted(part, times)[0] if len(part) else np.zeros((0, 8), np.float16))
+    return known, odds
+
+
+def _scored(texts: DataFrame, n_groups: int) -> DataFrame:
+    """doc_id, tag and score of each text."""
+    sent = stored(_sent(texts, n_groups), "byte-strings")
+    strings = sent.where("grp >= 0")
+    shared = texts.sparkSession.sparkContext.broadcast((_shared_counts(strings), *_learned(texts.where("not held_out"))))
+
+    def predict(table: pa.Table) -> pa.Table:
+        n = table["n"].to_pylist()
+        grams, times, back = _received(n, table["data"].to_pylist(), table["times"].to_pylist())
+        chances = _log10_chance(grams, times, shared.value).astype(np.float32)[back]
+        return pa.table({"slice": table["slice"], "grp": table["grp"], "data": binary_rows(chances, np.array(n))})
+
+    def add(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(table["grp"].to_pylist(), table["data"].to_pylist()))
+        batch = pa.ipc.open_stream(rows[0][1]).read_next_batch()
+        grams, sizes = _grams(batch)
+        order = np.argsort(grams).astype(np.int32 if len(grams) < 2**31 else np.int64)
+        grams.sort()
+        heads = _heads(grams)
+        chances, each = np.empty(len(heads), np.float32), np.empty(len(order))
+        chances[np.argsort(_groups(grams[heads], n_groups), kind="stable")] = np.frombuffer(b"".join(data for _, data in rows[1:]), np.float32)
+        each[order] = np.repeat(chances, np.diff(heads, append=len(grams)))
+        return pa.table({"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "score": np.bincount(np.repeat(np.arange(len(batch)), sizes), each, len(batch))})
 
-    return texts.mapInArrow(run, "doc_id long, tag int, score double")
+    predicted = strings.groupBy("grp").applyInArrow(predict, "slice long, grp int, data binary")
+    return sent.where("grp < 0").select("slice", "grp", "data").union(predicted).groupBy("slice").applyInArrow(add, "doc_id long, tag int, score double")
 
 
 def _word_sums(texts: DataFrame, n_groups: int) -> DataFrame:
@@ -280,11 +376,11 @@ def score_texts(documents: DataFrame, held_out: str) -> DataFrame:
     """
     texts = sx.tagged(documents).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(True)))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max(SLOT_BITS[0], math.ceil(math.log2(max(size, 1) / BYTES_PER_SLOT))), SLOT_BITS[1])
-    words, n_words, distinct = _unigrams(texts, max(1, math.ceil(size / 20_000_000)))
+    n_groups = max(1, math.ceil(size / 20_000_000))
+    words, n_words, distinct = _unigrams(texts, n_groups)
     n_ends = texts.where("not held_out").count()
     total, distinct = n_words + n_ends, distinct + (n_ends > 0)
-    scores = _scored(texts, _learned(texts.where("not held_out"), bits))
+    scores = _scored(texts, n_groups)
 
     key = [F.coalesce("doc_id", F.lit(-1)).alias("_id"), "tag"]
     scored = scores.groupBy(*key).agg(F.first("score").alias("score"))

@@ -2,7 +2,9 @@
 
 import collections
 import math
+import random
 import re
+import string
 import zlib
 
 import pytest
@@ -31,6 +33,15 @@ def test_scores(spark, mid_dir):
     assert 0 < bits < 2.6, bits
 
 
+# The texts are random letters, made up for the test, so that nearly every context is a different one.
+def test_unlike_contexts_are_told_apart(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(string.ascii_lowercase + string.digits, k=2000)) for _ in range(300)]
+    df = spark.createDataFrame([(3 * i + copy, t) for copy in range(3) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    scores = [r.score for r in score_texts(df, "doc_id % 3 = 2").collect() if r.held_out]
+    assert -sum(scores) / math.log10(2) / (2001 * len(scores)) < 1.5
+
+
 def test_odd_texts(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "A b\n"), (3, "A b\n"), (None, "x"), (4, "a b c " * 9000)], "doc_id long, text string")
     rows = score_texts(df, "doc_id = 2").collect()
