@@ -16,7 +16,9 @@ the whole corpus wastes hardly more than one large group would.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -35,12 +37,19 @@ END_ID = 0
 #: Pieces that are packed together, about.
 GROUP_PIECES = 5_000
 #: Words whose ids a Python worker remembers, and text that it handles at a time.
-REMEMBERED, SLICE_BYTES = 1_000_000, 8_000_000
+REMEMBERED, SLICE_BYTES = 2_000_000, 8_000_000
 #: The search of a group ends when so many bins could not be emptied.
 PATIENCE = 100
+#: Letters up to this one have one lower-case form and no other spelling.
+_LAST_PLAIN = "\u012f"
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _as_bytes(ids: Iterable[int]) -> bytes:
+    """Little-endian 32-bit integers."""
+    return b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 class _WordIds(dict):
     """The ids of each word as little-endian 32-bit integers, looked up in the tokenizer once.
 
@@ -58,14 +67,25 @@ class _WordIds(dict):
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
+        self.byte_letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
+        text = word.decode()
+        stem = text.rstrip(string.punctuation)
+        if stem.isalpha() and max(stem) <= _LAST_PLAIN:
+            if len(stem) < len(text):  # letters and punctuation are never joined
+                ids = self[stem.encode()] + self[text[len(stem):].encode()]
+            else:  # a single token before merging, so the merges are all there is to do
+                letters = text.lower() if text.isascii() else self.byte_letters.pre_tokenize_str(text.lower())[0][0]
+                ids = _as_bytes(t.id for t in self.tokenizer.model.tokenize(letters))
+        else:
+            ids = _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
@@ -83,7 +103,7 @@ def document_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = S
     with ``with_ids`` also the ids themselves, as 32-bit integers in one binary value."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
-    width, end = capacity * 4, np.array([END_ID], "<u4").tobytes()
+    width, end = capacity * 4, _as_bytes([END_ID])
 
     def run(batches):
         word_ids = _WordIds.of(definition.value)
