@@ -177,7 +177,8 @@ def _first(rows: DataFrame, *order) -> DataFrame:
 
 def _scored(documents: DataFrame, candidates: DataFrame, queries) -> DataFrame:
     """item, doc_id and score of the candidates, from their whole texts."""
-    wanted = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
+    # Stored, their size is known, so that few of them don't make Spark shuffle all texts.
+    wanted = stored(candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items")), "candidates")
 
     def run(batches):
         own = queries.value
@@ -198,8 +199,11 @@ def _scored(documents: DataFrame, candidates: DataFrame, queries) -> DataFrame:
                     if score > 0:
                         out.append((item, doc_id, score))
                 held[term[mine]] = 0
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64()))], names=["item", "doc_id", "score"])
+            if out:  # of each query, the first ones of this text are enough
+                item, doc_id, score = np.array(out).T
+                order = np.lexsort((doc_id, -score, item))
+                order = order[ragged(np.bincount(item)) < RESULTS]
+                yield pa.RecordBatch.from_arrays([pa.array(item[order].astype(np.int32)), pa.array(doc_id[order]), pa.array(score[order])], names=["item", "doc_id", "score"])
 
     return documents.join(wanted, "doc_id").mapInArrow(run, "item int, doc_id long, score long")
 
@@ -267,8 +271,7 @@ def search(index: DataFrame, documents: DataFrame, queries: DataFrame) -> DataFr
         least = np.zeros(len(rows))
         for row in scores.where(F.col("rank") == RESULTS).collect():
             least[row.item] = row.score
-        possible = stored(_bounded(index, shared, least), "candidates")
-        best = _first(_scored(documents, possible, shared), F.desc("score"), "doc_id")
+        best = _first(_scored(documents, _bounded(index, shared, least), shared), F.desc("score"), "doc_id")
         names = spark.createDataFrame([(i, r.item_id) for i, r in enumerate(rows)], f"item int, item_id {kind}")
         out.append(best.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score"))
     if not out:
