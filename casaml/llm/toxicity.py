@@ -199,10 +199,15 @@ class ToxicityModel:
         return _mapped(texts, self.landmarks, self.weights[:, None]).withColumn("score", 1 / (1 + F.exp(-margin))).drop("vector")
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Train on rows of doc_id, text and label (0 or 1); of more than TRAINING_ROWS, that many are used."""
-    rows = stored(labelled.where("text is not null and label in (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "labelled-texts")
+def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the texts of labelled documents: rows of doc_id and text, and of doc_id and label (0 or 1).
+
+    Of more than TRAINING_ROWS labels, that many are used, picked by a hash of doc_id. They are picked without texts,
+    so only the texts that are used move. Rows with another label or without a text don't count; repeated ones count as
+    often as they come. Without any row, or if nothing tells the labels apart, every text gets the same score.
+    """
+    used = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_ROWS)
+    rows = stored(documents.where("text is not null").select("doc_id", "text").join(F.broadcast(used), "doc_id"), "labelled-texts")
     words = _telling_words(rows)
     share = rows.agg(F.avg("label")).first()[0] or 0.0
     if not words:  # nothing tells the labels apart
@@ -232,5 +237,5 @@ def document_toxicity(spark, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").withColumn("held_out", held_out)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(documents.where("not held_out").join(labels.where(~held_out), "doc_id"))
+    model = train_toxicity(documents, labels.where(~held_out))
     return model.scored(documents).withColumn("predicted", (F.col("score") >= MIN_TOXIC_SCORE).cast("int"))

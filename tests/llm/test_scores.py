@@ -59,14 +59,19 @@ def test_toxicity_on_held_out_texts(spark, data_root):
     assert right / sum(r.toxic for r in rows) > 0.75
 
 
+def trained(spark, rows):
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    return train_toxicity(df.select("doc_id", "text"), df.select("doc_id", "label"))
+
+
 # The insult and its misspellings are made up for the test.
 def test_toxicity_of_misspelt_and_odd_texts(spark):
     clean = ["the garden is green", "we walk to the river", "a quiet evening", "bread and butter"]
     rows = [(i, f"{clean[i // 2 % 4]} you {'scoundrel' if i % 2 else 'reader'} {i}", i % 2) for i in range(80)]
-    model = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    model = trained(spark, rows)
     tests = [(1, "oh scoundrel"), (2, "oh sco-undrel"), (3, "oh scounxdrel"), (4, "oh garden"), (5, ""), (6, None)]
     score = {r.doc_id: r.score for r in model.scored(spark.createDataFrame(tests, "doc_id long, text string")).collect()}
     assert min(score[1], score[2]) > 0.5 > max(score[4], score[5], score[6])
     assert score[3] > 2 * score[4]
-    alike = train_toxicity(spark.createDataFrame([(1, "a", 1), (2, None, 0)], "doc_id long, text string, label int"))
+    alike = trained(spark, [(1, "a", 1), (2, None, 0)])
     assert alike.scored(spark.createDataFrame([(1, "a")], "doc_id long, text string")).count() == 1
