@@ -1,15 +1,16 @@
 """Toxic texts, by a support vector machine over a subsequence string kernel.
 
-The kernel of two words adds up, over all sequences of three letters, how strongly both words hold them in
-order; letters in between weaken a sequence but don't remove it. A misspelt insult with letters put in
-therefore stays close to the insult. Other characters inside a word are skipped. The kernel of a text and a
-landmark word is that of the text's closest word. Nyström's method maps texts to vectors by their kernels
+The kernel of two words adds up, over all sequences of four letters, how strongly both words hold them in
+order; letters in between weaken a sequence but don't remove it. Of a repeated sequence, the strongest counts. It is measured against the landmark word's kernel with
+itself, so letters put into an insult take little from it. Other characters inside a word are skipped. The kernel of
+a text and a landmark is that of the text's closest word. Nyström's method maps texts to vectors by their kernels
 with landmarks, the words that most set toxic sentences apart, and a linear machine is trained on those.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,22 @@ TRAINING_ROWS = 20_000
 LANDMARKS = 128
 #: Words that a task remembers, so that each is compared with the landmarks once, and words compared at a time.
 REMEMBERED, CHUNK = 3_000_000, 1_000
-#: How much each further letter that a sequence spans weakens it, and the longest span.
-DECAY, SPAN = 0.6, 6
-#: Kernels below this count as 0: such words merely share some letters.
-LEAST_KERNEL = 0.5
+#: How much each letter in between weakens a sequence, and the longest span of one.
+DECAY, SPAN = 0.8, 7
+#: Kernels below the first count as 0 and from the second on as 1. Of ordinary words, 1 in 10,000 reaches 0.37; insults
+#: with one letter put in reach 0.65, those with two 0.46 or more in 19 of 20 cases.
+LEAST_KERNEL, FULL_KERNEL = 0.4, 0.6
+#: A landmark is found in so many toxic texts at least and has so many letters at most.
+LANDMARK_TEXTS, LANDMARK_LETTERS = 3, 40
 MIN_TOXIC_SCORE = 0.3
 _LETTER = np.zeros(256, np.uint8)
 _LETTER[0x80:] = np.arange(0x80, 0x100)
 _LETTER[ord("a"): ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTER[ord("A"): ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-#: The three places of each sequence relative to its first letter.
-_SEQUENCES = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
+#: The places of each sequence's letters after the first one, from the longest span to the shortest.
+_SEQUENCES = sorted(combinations(range(1, SPAN), 3), key=lambda places: -places[-1])
+#: Bits of the code of a sequence.
+_CODE_BITS = 22
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -48,30 +54,25 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     kept = np.concatenate([[0], np.cumsum(letters > 0)])
     letters, starts, ends = letters[letters > 0], kept[starts], kept[ends]
     doc = np.repeat(np.arange(len(batch)), np.diff(first))
-    real = ends - starts >= 3
+    real = ends - starts >= 4
     starts, ends, doc = starts[real], ends[real], doc[real]
     codes, one, which = np.unique(span_codes(letters, starts, ends), return_index=True, return_inverse=True)
     return letters, starts[one], ends[one], codes, doc, which
 
 
 def _sequences(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """All sequences of the words: word, code and weight, a part at a time."""
+    """All sequences of the words: word, code and weight, a part at a time, weaker ones first."""
     length = ends - starts
     word = np.repeat(np.arange(len(starts)), length)
     at = np.repeat(starts - np.cumsum(length) + length, length) + np.arange(len(word))
-    last, padded = ends[word], np.concatenate([letters, np.zeros(SPAN, np.uint8)]).astype(np.int64)
-    for i, j in _SEQUENCES:
-        fits = at + j < last
+    left, padded = ends[word] - at, np.concatenate([letters, np.zeros(SPAN, np.uint8)]).astype(np.uint32)
+    for places in _SEQUENCES:
+        fits = left > places[-1]
         own = at[fits]
-        yield word[fits], (padded[own] << 16) | (padded[own + i] << 8) | padded[own + j], DECAY ** (j + 1)
-
-
-def _norms(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The square root of each word's kernel with itself."""
-    words, codes, weights = zip(*((w, c, np.full(len(w), x)) for w, c, x in _sequences(letters, starts, ends)))
-    keys, weights = (np.concatenate(words) << 24) | np.concatenate(codes), np.concatenate(weights)
-    unique, back = np.unique(keys, return_inverse=True)
-    return np.sqrt(np.bincount(unique >> 24, np.bincount(back, weights, len(unique)) ** 2, len(starts)))
+        codes = padded[own]
+        for place in places:
+            codes = (codes << np.uint32(8)) | padded[own + place]
+        yield word[fits], (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - _CODE_BITS), DECAY ** (places[-1] - 3)
 
 
 @dataclass
@@ -83,34 +84,30 @@ class Landmarks:
     def __post_init__(self) -> None:
         texts = [w.encode() for w in self.words]
         ends = np.cumsum([len(t) for t in texts])
-        letters, starts = np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts]
-        norms = _norms(letters, starts, ends)
-        self.row = np.zeros(1 << 24, np.int16)
-        parts = list(_sequences(letters, starts, ends))
+        parts = list(_sequences(np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts], ends))
         codes = np.unique(np.concatenate([c for _, c, _ in parts]))
+        self.row = np.zeros(1 << _CODE_BITS, np.int32)
         self.row[codes] = np.arange(1, len(codes) + 1)
         self.weights = np.zeros((len(codes) + 1, len(texts)), np.float32)
         for word, code, weight in parts:
-            np.add.at(self.weights, (self.row[code], word), weight / norms[word])
+            self.weights[self.row[code], word] = weight
+        self.weights /= np.maximum((self.weights ** 2).sum(axis=0), 1e-9)
 
     def kernels(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The kernels of words with all landmarks."""
+        """The kernels of words with all landmarks, from 0 to 1."""
         # No kernel is above this bound, so most words need no closer look.
-        top, bound, own = self.weights.max(axis=1), np.zeros(len(starts)), np.zeros(len(starts))
+        top, bound = self.weights.max(axis=1), np.zeros(len(starts))
         for word, code, weight in _sequences(letters, starts, ends):
             bound += np.bincount(word, top[self.row[code]] * weight, len(starts))
-            own += np.bincount(word, minlength=len(starts)) * weight * weight
-        close = np.flatnonzero(bound >= LEAST_KERNEL * np.sqrt(own))
+        close = np.flatnonzero(bound >= LEAST_KERNEL)
         out = np.zeros((len(starts), len(self.words)), np.float32)
         for at in range(0, len(close), CHUNK):
             part = close[at: at + CHUNK]
-            width = len(self.weights)
-            found = [(word * width + self.row[code], np.full(len(word), weight)) for word, code, weight in _sequences(letters, starts[part], ends[part])]
-            held = np.bincount(*(np.concatenate(x) for x in zip(*found)), minlength=len(part) * width)
-            norms = np.maximum(_norms(letters, starts[part], ends[part]), 1e-9)
-            out[part] = held.reshape(len(part), width).astype(np.float32) @ self.weights / norms[:, None]
-        out[out < LEAST_KERNEL] = 0
-        return out ** 2
+            held = np.zeros((len(part), len(self.weights)), np.float32)
+            for word, code, weight in _sequences(letters, starts[part], ends[part]):
+                held[word, self.row[code]] = weight
+            out[part] = held @ self.weights
+        return np.where(out < LEAST_KERNEL, 0, np.minimum(out / FULL_KERNEL, 1)).astype(np.float32)
 
 
 class _Memory:
@@ -179,10 +176,12 @@ def _telling_words(labelled: DataFrame) -> list[str]:
 
     counts = {r[0]: r[1] for r in labelled.groupBy("label").count().collect()}
     ratio = counts.get(1, 0) / max(counts.get(0, 0), 1)
-    found = labelled.select("text", "label").mapInArrow(run, "word string, label int").where("length(word) <= 40")
+    found = labelled.select("text", "label").mapInArrow(run, "word string, label int").where(F.length("word") <= LANDMARK_LETTERS)
     found = found.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("a"), F.count_if(F.col("label") == 0).alias("b"))
     expected = (F.col("b") + 0.5) * ratio
-    return [r.word for r in found.where("a >= 3").withColumn("gain", (F.col("a") - expected) / F.sqrt(expected + 1)).where("gain > 1.5").orderBy(F.desc("gain"), "word").limit(LANDMARKS).collect()]
+    found = found.where(F.col("a") >= LANDMARK_TEXTS).withColumn("gain", (F.col("a") - expected) / F.sqrt(expected + 1)).where("gain > 1.5")
+    first = found.orderBy(F.desc("gain"), "word").limit(LANDMARKS).collect()
+    return [r.word for r in first]
 
 
 @dataclass
@@ -213,16 +212,20 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not words:  # nothing tells the labels apart
         share = min(max(share, 1e-3), 1 - 1e-3)
         return ToxicityModel(Landmarks(["none"]), np.zeros(1), float(np.log(share / (1 - share))))
-    landmarks = Landmarks(words)
+    return _trained(rows, Landmarks(words))
+
+
+def _trained(rows: DataFrame, landmarks: Landmarks) -> ToxicityModel:
+    """The machine on the kernels with some landmarks."""
     # Nyström: vectors whose products approximate the kernel of two texts.
-    texts = [w.encode() for w in words]
+    texts = [w.encode() for w in landmarks.words]
     ends = np.cumsum([len(t) for t in texts])
     among = landmarks.kernels(np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts], ends)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     root = (vectors / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
 
     mapped = stored(_mapped(rows.select("label", "text"), landmarks, root), "text-vectors").select(F.col("label").cast("double").alias("label"), array_to_vector("vector").alias("features"))
-    machine = LinearSVC(regParam=1e-3, maxIter=60, standardization=False).fit(mapped)
+    machine = LinearSVC(regParam=1e-4, maxIter=100, standardization=False).fit(mapped)
     margins = machine.transform(mapped).select("label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("features"))
     curve = LogisticRegression(regParam=1e-4).fit(margins)
     slope = float(curve.coefficients[0])

@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from casaml.llm import quality_rules
 from casaml.llm.source_mixing import cycle_schedule, mix_sources, mixed_positions, slot_shares
@@ -41,14 +43,28 @@ def test_rules_agree_with_labels(spark, data_root):
     assert quality_rules.keep_good_documents(kept.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 70, **{f"s{i}": 1 + i % 3 for i in range(40)}}])
+@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 1, "c": 1}, {f"s{i}": 1 + i % 3 for i in range(2000)}])
 def test_schedule_keeps_within_one_document(weights):
     shares = slot_shares(weights)
-    slots = cycle_schedule(shares)
-    assert sorted(s for own in slots.values() for s in own) == list(range(1000))
+    slots, cycle = cycle_schedule(shares), sum(shares.values())
+    assert sorted(s for own in slots.values() for s in own) == list(range(cycle))
+    total = sum(Fraction(str(w)) for w in weights.values())
     for source, own in slots.items():
-        for k, slot in enumerate(own):
-            assert k * 1000 // shares[source] <= slot < -(-(k + 1) * 1000 // shares[source])
+        weight = Fraction(str(weights[source])) / total
+        for turn in (0, 1, 1000):  # cycles follow each other without a drift
+            for k, slot in enumerate(own):
+                at, done = turn * cycle + slot, turn * len(own) + k
+                assert abs(done - at * weight) < 1 and abs(done + 1 - (at + 1) * weight) < 1
+
+
+def test_positions_follow_the_weights(spark):
+    weights = {"a": 0.5, "b": 0.3, "c": 0.2}
+    df = spark.range(3000).selectExpr("id AS doc_id", "element_at(array('a', 'b', 'c'), cast(id % 3 AS int) + 1) AS source")
+    placed = sorted((r.position, r.source) for r in mixed_positions(df, weights).collect())
+    seen = Counter()
+    for n, (position, source) in enumerate(placed[:2000], 1):
+        seen[source] += 1
+        assert position == n - 1 and all(abs(seen[s] - n * w) < 1 for s, w in weights.items())
 
 
 def test_mixed_documents(spark, monkeypatch):
@@ -62,7 +78,9 @@ def test_mixed_documents(spark, monkeypatch):
         ranks[r.source].append(r.source_rank)
     assert all(sorted(x) == list(range(len(x))) for x in ranks.values())
     order = sorted(placed, key=lambda r: r.position)
-    assert [r.doc_id for r in mix_sources(df.drop("position")).collect()] == [r.doc_id for r in order]
+    own = mix_sources(df.withColumnRenamed("position", "source_rank").withColumn("position", F.col("doc_id")))
+    assert own.columns == ["doc_id", "source", "text", "source_rank", "position"]
+    assert [(r.doc_id, r.position, r.source_rank) for r in own.collect()] == [(r.doc_id, r.doc_id, 1) for r in order]
     assert mixed_positions(df.limit(0)).collect() == []
     with pytest.raises(ValueError):
         mixed_positions(df, {"big": 1.0})

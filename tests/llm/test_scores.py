@@ -1,16 +1,18 @@
 """Language-model and toxicity scores: base counts against their definition, models on held-out texts."""
 
 import collections
+import itertools
 import math
 import random
 import re
 import string
 import zlib
 
+import numpy as np
 import pytest
 
 from casaml.llm.context_mixing import document_scores, score_texts
-from casaml.llm.toxicity import document_toxicity, train_toxicity
+from casaml.llm.toxicity import Landmarks, document_toxicity, train_toxicity
 
 
 def lower(text):
@@ -72,6 +74,48 @@ def test_toxicity_of_misspelt_and_odd_texts(spark):
     tests = [(1, "oh scoundrel"), (2, "oh sco-undrel"), (3, "oh scounxdrel"), (4, "oh garden"), (5, ""), (6, None)]
     score = {r.doc_id: r.score for r in model.scored(spark.createDataFrame(tests, "doc_id long, text string")).collect()}
     assert min(score[1], score[2]) > 0.5 > max(score[4], score[5], score[6])
-    assert score[3] > 2 * score[4]
+    assert score[3] > 0.5
     alike = trained(spark, [(1, "a", 1), (2, None, 0)])
     assert alike.scored(spark.createDataFrame([(1, "a")], "doc_id long, text string")).count() == 1
+
+
+# The ten insults are those of the made-up texts of the tables; letters are put into them at random.
+def test_insults_with_letters_put_in_are_toxic(spark, data_root):
+    rng, folder = random.Random(2), f"{data_root}/sf0.1"
+    insults = ["trash", "pathetic", "idiot", "worthless", "disgusting", "stupid", "clown", "scum", "loser", "moron"]
+    tests = [("", 0, "the garden and the reader")]
+    for word in insults:
+        for n in (0, *[1] * 5, *[2] * 5):
+            letters = list(word)
+            for _ in range(n):
+                letters.insert(rng.randrange(1, len(letters)), rng.choice(string.ascii_lowercase))
+            tests.append((word, n, f"the garden {''.join(letters)} and the reader"))
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = train_toxicity(documents, labels.selectExpr("doc_id", "toxic AS label"))
+    rows = model.scored(spark.createDataFrame(tests, "word string, n int, text string")).collect()
+    known = {r.word for r in rows if r.n == 0 and r.score >= 0.3}
+    assert "" not in known and len(known) >= 9
+    for n, least in ((1, 1.0), (2, 0.9)):
+        found = [r.score >= 0.3 for r in rows if r.n == n and r.word in known]
+        assert sum(found) >= least * len(found)
+
+
+def test_kernel_against_its_definition():
+    words, landmarks = ["abcde", "axbxcxd", "edcba", "xabcdabcdx", "abcd"], ["abcde", "bcda"]
+
+    def sequences(word):
+        found = collections.Counter()
+        for places in itertools.combinations(range(len(word)), 4):
+            if places[-1] - places[0] < 7:
+                sequence = "".join(word[p] for p in places)
+                found[sequence] = max(found[sequence], 0.8 ** (places[-1] - places[0] - 3))
+        return found
+
+    ends = [sum(map(len, words[: i + 1])) for i in range(len(words))]
+    starts = [e - len(w) for e, w in zip(ends, words)]
+    got = Landmarks(landmarks).kernels(np.frombuffer("".join(words).encode(), np.uint8), np.array(starts), np.array(ends))
+    for word, row in zip(words, got):
+        for landmark, value in zip(landmarks, row):
+            own, other = sequences(word), sequences(landmark)
+            kernel = sum(own[s] * other[s] for s in other) / sum(v * v for v in other.values())
+            assert value == pytest.approx(0 if kernel < 0.4 else min(kernel / 0.6, 1), rel=1e-5)
