@@ -50,7 +50,7 @@ def ordinal_code(c: Column, mapping: Mapping[str, int]) -> Column:
     """
     text = normalize_case(c)
     lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
-    return F.coalesce(F.try_element_at(lookup, text).cast("int"), F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int")))
+    return F.coalesce(F.try_element_at(lookup, text).cast("int"), F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int")))
 
 
 def log10_label(c: Column) -> Column:

@@ -432,8 +432,9 @@ def vector_index_maps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def robust_scale_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The interquartile range of every linear slot on the train split, and which slots the
-    scaling zeroes."""
+    scaling zeroes. The slots of integers that are also categorical come after those of all texts."""
     _, roles, train, indexer = _indexed_split(spark, base_dir, cache_train=True)
+    roles = ColumnRoles(tuple(sorted(roles.categorical, key=housing.ALSO_CATEGORICAL.__contains__)), roles.continuous)
     try:
         labels = encoding.level_labels(indexer)
         ranges = encoding.linear_slot_ranges(train, roles, labels)

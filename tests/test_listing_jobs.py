@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from types import SimpleNamespace
 
 import pytest
 
-from casaml.plans import csvrun, feed, housing, modelling, profiling
+from casaml.plans import csvrun, feed, housing, modelling, profiling, score_app
 from casaml.sources import csv
 from casaml.sources import feed as feed_source
 from casaml.streaming import feed as streaming
@@ -25,11 +26,45 @@ def test_run_from_csv_prices_every_listing(spark, mid_dir, capsys):
 
 
 def test_csv_keeps_odd_texts(spark):
-    texts = [(1, "NA", 5), (2, "", None), (3, None, 7), (4, "NULL", 0), (5, ' a, "b" ', -1), (6, "back\\slash\\", 2)]
+    texts = [(1, "NA", 5), (2, "", None), (3, None, 7), (4, "NULL", 0), (5, ' a, "b" ', -1), (6, "back\\slash\\", 2),
+             (7, "two\nlines\r\n", 3), (8, "\\N", 4), (9, "\\n\\s", 5)]
     rows = spark.createDataFrame(texts, "id bigint, s string, n int")
     path = os.path.join(spark.sparkContext.getCheckpointDir(), f"odd-texts-{uuid.uuid4().hex[:8]}")
     csv.csv_sink(rows, path)
     assert sorted(tuple(r) for r in csv.csv_scan_typed(spark, path, rows.schema).collect()) == texts
+    assert csv.csv_scan_inferred(spark, path).dtypes == [("id", "int"), ("s", "string"), ("n", "string")]
+    # A line is always a row, so files can be split.
+    assert spark.read.text(path).where("value <> 'id,s,n'").count() == len(texts)
+
+
+def test_training_from_csv_equals_training_from_the_table(spark, mid_dir, capsys):
+    rows = {r["id"]: r for r in csvrun.train_run_from_csv(spark, mid_dir).collect()}
+    ids = {r["id"] for r in spark.read.parquet(f"{mid_dir}/house_sales.parquet").select("id").collect()}
+    assert rows.keys() == ids and "rmse" in capsys.readouterr().out
+    for fit in modelling.train_price_model(spark, mid_dir).collect():
+        own = [r for r in rows.values() if r["split"] == fit["split"]]
+        assert len(own) == fit["rows"] and all(r["residual"] == r["sale_price"] - r["prediction"] for r in own)
+        assert math.sqrt(sum(r["residual"] ** 2 for r in own) / len(own)) == pytest.approx(fit["rmse"], rel=1e-6)
+
+
+def test_csv_applications(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(csvrun, "build_session", lambda name: spark)
+    paths = {name: csvrun.fresh_dir(spark, f"application-{name}") for name in ("sales", "listings", "generated", "models", "prices")}
+    csv.csv_sink(housing.load_sales(spark, small_dir).select(csvrun.sales_fields().fieldNames()), paths["sales"])
+    csv.csv_sink(housing.load_listings(spark, small_dir), paths["listings"])
+    for step in ((), ("train", paths["sales"]), ("unknown", "a", "b")):
+        assert csvrun.main(["csvrun", *step]) == 2
+    assert csvrun.main(["csvrun", "generate", paths["sales"], paths["generated"], "70"]) == 0
+    assert csv.csv_scan_typed(spark, paths["generated"], csvrun.sales_fields()).count() == 70
+    assert "similarity" in capsys.readouterr().out
+    assert csvrun.main(["csvrun", "train", paths["sales"], paths["models"], paths["generated"]]) == 0
+    assert "residual" in capsys.readouterr().out
+    assert csvrun.main(["csvrun", "score", paths["listings"], paths["models"], paths["prices"]]) == 0
+    again = csvrun.fresh_dir(spark, "application-scores")
+    monkeypatch.setattr("casaml.session.build_session", lambda name: SimpleNamespace(read=spark.read, stop=lambda: None))
+    assert score_app.main(["score_app", f"{small_dir}/house_listings.parquet", paths["models"], again]) == 0
+    prices = [{r["id"]: r["sale_price"] for r in modelling.read_predictions(spark, p).collect()} for p in (paths["prices"], again)]
+    assert prices[0] == pytest.approx(prices[1]) and len(prices[0]) == housing.load_listings(spark, small_dir).count()
 
 
 def test_incomplete_drafts_are_set_aside(spark, mid_dir):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casaml.functions.distributions import f_upper_log_p
+from casaml.functions.scalar import ordinal_code
 from casaml.operators import models, selection
 from casaml.operators.cleaning import NullGuardError
 from casaml.plans import housing, modelling, ranking
@@ -363,6 +364,29 @@ def test_tiny_p_values_stay_finite():
     assert f_upper_log_p(0.0, 3.0, 10.0) == 0.0 and f_upper_log_p(2.0, 0.0, 10.0) is None
 
 
+def test_p_values_of_very_many_rows():
+    for rows in (1e8, 1e12, 1e15):
+        for log_p in (-1e-3, -1.0, -30.0, -5000.0):
+            # With two degrees of freedom, P(F > f) = (1 + 2 f / d)^(-d / 2).
+            f = rows / 2 * math.expm1(-2 * log_p / rows)
+            assert f_upper_log_p(f, 2.0, rows) == pytest.approx(log_p, rel=1e-9)
+            # With four, it is x^a (1 + a (1 - x)), where x = d / (d + 4 f) and a = d / 2.
+            x = -math.log1p(4 * f / rows)
+            assert f_upper_log_p(f, 4.0, rows) == pytest.approx(rows / 2 * x + math.log1p(-rows / 2 * math.expm1(x)), rel=1e-9)
+
+
+def test_scale_factors_list_text_slots_before_integer_ones(spark, small_dir):
+    features = [r["feature"] for r in modelling.robust_scale_factors(spark, small_dir).orderBy("slot").collect()]
+    columns = list(dict.fromkeys(f.split("=")[0] for f in features if "=" in f))
+    assert columns[-3:] == ["garage_yr_blt", "mo_sold", "yr_sold"] and len(columns) == 33
+    assert not any("=" in f for f in features[:44])
+
+
+def test_numerals_with_a_line_break_are_no_codes(spark):
+    rows = spark.createDataFrame([("5",), ("5\n",), (" 5",), ("ex",)], "q string")
+    assert [r[0] for r in rows.select(ordinal_code(F.col("q"), {"EX": 6})).collect()] == [5, None, None, 6]
+
+
 def test_exploration_report_sections(spark, small_dir):
     from casaml.plans import profiling, report
     rows = report.sales_exploration_report(spark, small_dir).collect()
