@@ -7,13 +7,17 @@ Metrics are computed in one aggregate per table, grouped by split when there are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml.evaluation import RegressionEvaluator
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaml.operators.encoding import SCALED
@@ -75,33 +79,93 @@ def tuning_grid(regs=(0.05, 0.09, 0.5, 2.0), l1_ratios=(0.0, 0.5, 1.0), max_iter
     return [(float(r), float(a), int(m)) for r in regs for a in l1_ratios for m in max_iters]
 
 
-def cross_validate(df: DataFrame, label: str, fold_col: str, settings, folds: int = 5, parallelism: int = 4,
-                   features: str = SCALED) -> list[tuple[float, float, int, float]]:
-    """Mean held-out RMSE of every ``(reg, l1_ratio, max_iter)`` setting over the given folds.
+def _sums(matrices: pa.ChunkedArray) -> bytes:
+    """The sum of matrices that have been stored as bytes."""
+    total = None
+    for stored in matrices:
+        one = np.frombuffer(stored.as_buffer())
+        total = one.copy() if total is None else np.add(total, one, out=total)
+    return total.tobytes()
+
+
+def fold_moments(df: DataFrame, label: str, fold_col: str, features: str = SCALED, parts: int = 64) -> dict[int, np.ndarray]:
+    """For each fold, the sums of products of all pairs among 1, the features and the label, from one pass.
+
+    Each task adds up its rows' matrices; those of a fold are then added in two steps, ``parts`` at a time, so that no task
+    gets the matrices of all others. Rows without a label are left out.
+    """
+
+    def of_rows(batches):
+        own: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            y, fold = (batch.column(c).to_numpy() for c in ("y", "fold"))
+            x = batch.column("x").flatten().to_numpy().reshape(len(y), -1)
+            rows = np.column_stack([np.ones(len(y)), x, y])
+            for k in np.unique(fold):
+                part = rows[fold == k]
+                own[int(k)] = own.get(int(k), 0) + part.T @ part
+        if own:
+            part = TaskContext.get().partitionId() % parts
+            yield pa.RecordBatch.from_pydict({"fold": pa.array(own, pa.int32()), "part": pa.array([part] * len(own), pa.int32()),
+                                              "sums": pa.array([m.tobytes() for m in own.values()], pa.binary())})
+
+    def of_group(table: pa.Table) -> pa.Table:
+        return pa.table({"fold": table["fold"][:1], "part": pa.array([0], pa.int32()), "sums": pa.array([_sums(table["sums"])], pa.binary())})
+
+    rows = df.select(F.col(fold_col).cast("int").alias("fold"), F.col(label).cast("double").alias("y"), vector_to_array(F.col(features)).alias("x")).where("y is not null")
+    kind = "fold int, part int, sums binary"
+    sums = rows.mapInArrow(of_rows, kind).groupBy("fold", "part").applyInArrow(of_group, kind).groupBy("fold").applyInArrow(of_group, kind)
+    found = {r["fold"]: np.frombuffer(r["sums"]) for r in sums.collect()}
+    return {fold: flat.reshape(math.isqrt(len(flat)), -1) for fold, flat in found.items()}
+
+
+def condensed(spark: SparkSession, moments: np.ndarray, label: str, features: str = SCALED) -> DataFrame:
+    """A few rows with the same variances and covariances as those that the moments were taken from, and means of 0.
+
+    The coefficients of a linear model that is fitted by least squares depend on these alone, so they come out the
+    same. There is one row more than there are columns that vary.
+    """
+    mean = moments[0] / moments[0, 0]
+    covariance = moments / moments[0, 0] - np.outer(mean, mean)
+    varies = np.flatnonzero(np.diag(covariance) > 1e-14 * np.diag(moments) / moments[0, 0])
+    size = len(varies) + 1
+    # Orthonormal columns, each with a mean of 0: cosines of rising frequency.
+    waves = np.sqrt(2 / size) * np.cos(np.pi / size * np.outer(np.arange(size) + 0.5, np.arange(1, size)))
+    spread = np.sqrt(np.diag(covariance)[varies])
+    values, vectors = np.linalg.eigh(covariance[np.ix_(varies, varies)] / np.outer(spread, spread))
+    rows = np.zeros((size, len(mean)))
+    rows[:, varies] = np.sqrt(size) * waves @ (np.sqrt(np.maximum(values, 0))[:, None] * vectors.T) * spread
+    return spark.createDataFrame([(Vectors.dense(r[1:-1]), float(r[-1])) for r in rows], [features, label]).coalesce(1)
+
+
+def cross_validate(df: DataFrame, label: str, fold_col: str, settings, parallelism: int = 8, features: str = SCALED) -> list[tuple[float, float, int, float]]:
+    """Mean held-out RMSE of every ``(reg, l1_ratio, max_iter)`` setting over the folds.
 
     ``fold_col`` assigns rows to folds (a hash of the key, so folds do not change with
-    partitioning). Each fold's training and validation frames are cached once and shared by all
-    settings. Fits are independent distributed jobs submitted from ``parallelism`` plain driver
-    threads, so several small jobs keep the executors busy at once.
+    partitioning). The data is read once, for each fold's sums of products. The models of all settings are fitted to a
+    few rows that stand for the other folds, and a fold's own sums give the error, so neither takes longer with more data.
     """
-    parts = [(df.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK),
-              df.where(F.col(fold_col) == k).persist(StorageLevel.MEMORY_AND_DISK)) for k in range(folds)]
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
+    folds = fold_moments(df, label, fold_col, features)
+    total = sum(folds.values())
+    rows = {k: condensed(df.sparkSession, total - own, label, features).persist() for k, own in folds.items()}
 
     def held_out_rmse(task) -> float:
-        (reg, l1_ratio, max_iter), k = task
-        model = elastic_net(label, reg, l1_ratio, max_iter, features).fit(parts[k][0])
-        return float(evaluator.evaluate(model.transform(parts[k][1])))
+        setting, k = task
+        model = elastic_net(label, *setting, features).fit(rows[k])
+        own, mean = folds[k], (total - folds[k])[0] / (total - folds[k])[0, 0]
+        slopes = np.append(-model.coefficients.toArray(), 1.0)
+        weights = np.concatenate([[-(mean[1:] @ slopes)], slopes])
+        return float(np.sqrt(max(weights @ own @ weights, 0) / own[0, 0]))
 
-    tasks = [(s, k) for s in settings for k in range(folds)]
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rmses = list(pool.map(held_out_rmse, tasks))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            errors = list(pool.map(held_out_rmse, [(s, k) for s in settings for k in folds]))
     finally:
-        for train, valid in parts:
-            train.unpersist()
-            valid.unpersist()
-    return [(r, a, m, sum(rmses[i * folds:(i + 1) * folds]) / folds) for i, (r, a, m) in enumerate(settings)]
+        for few in rows.values():
+            few.unpersist()
+    return [(*s, sum(errors[i * len(folds):(i + 1) * len(folds)]) / len(folds)) for i, s in enumerate(settings)]
 
 
 def choose_setting(results: Sequence[tuple[float, float, int, float]]) -> tuple[float, float, int, float]:

@@ -295,14 +295,9 @@ def tune_results(spark: SparkSession, base_dir: str, model_dir: str | None = Non
     split_df, roles, train, encoders = _fitted_split(spark, base_dir)
     try:
         encoded = encoders.transform(train).withColumn(FOLD, fold_number(F.col(housing.KEY), 5, 7))
-        # 120 fits each read the whole train split: keep only what they need, cached, in one
-        # partition per core so the many short passes are not dominated by task overhead.
-        encoded = (encoded.select(housing.KEY, housing.LABEL, FOLD, encoding.SCALED)
-                   .repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK))
         results = models.cross_validate(encoded, housing.LABEL, FOLD, models.tuning_grid())
         best = models.choose_setting(results)
         refit = models.fit_elastic_net(encoded, housing.LABEL, best[0], best[1], best[2])
-        encoded.unpersist()
     finally:
         split_df.unpersist()
     if model_dir:

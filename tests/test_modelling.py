@@ -7,7 +7,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from casaml.functions.distributions import f_upper_log_p
 from casaml.functions.scalar import ordinal_code
@@ -202,6 +204,19 @@ def test_tuning_table(spark, small_dir):
     assert cv.avgMetrics[0] == pytest.approx(best["mean_rmse"], rel=1e-9)
 
 
+def test_moments_of_folds_in_one_pass(spark):
+    values = np.random.default_rng(1).normal(size=(500, 4)) * [1.0, 100.0, 0.01, 5.0] + 7
+    rows = [(i % 3, Vectors.dense(v[:3]), float(v[3])) for i, v in enumerate(values)] + [(0, Vectors.dense([1, 2, 3]), None)]
+    df = spark.createDataFrame(rows, StructType().add("fold", IntegerType()).add("x", VectorUDT()).add("y", DoubleType())).repartition(6)
+    found = models.fold_moments(df, "y", "fold", "x", parts=2)
+    for k in range(3):
+        own = np.column_stack([np.ones(len(values[k::3])), values[k::3]])
+        assert found[k] == pytest.approx(own.T @ own, rel=1e-12)
+    few = np.array([[*r["x"], r["y"]] for r in models.condensed(spark, found[0], "y", "x").collect()])
+    assert len(few) == 5 and few.mean(axis=0) == pytest.approx(0, abs=1e-9)
+    assert few.T @ few / 5 == pytest.approx(np.cov(values[::3].T, bias=True), rel=1e-7, abs=1e-12)
+
+
 def test_metrics_small_case(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 4.0)], "y double, prediction double")
     r = models.regression_metrics(df, "y").first()
