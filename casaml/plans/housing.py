@@ -6,6 +6,8 @@ keeps one row per id.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casaml.operators.prepare import FeatureSpec, prepare
@@ -127,6 +129,14 @@ def prepare_houses(df: DataFrame) -> DataFrame:
     return prepare(df, HOUSING_SPEC)
 
 
-def prepared_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales, one row per id, prepared for modelling."""
-    return prepare_houses(load_sales(spark, base_dir))
+def prepared_sales(spark: SparkSession, base_dir: str, choose: Callable[[DataFrame], Sequence[str]] | None = None) -> DataFrame:
+    """Sales, one row per id, prepared for modelling.
+
+    ``choose`` picks columns of the prepared table to keep besides the key and the label. Repeats are verbatim, so they
+    are removed after preparation: only what is kept is shuffled, and only what it is made from is read.
+    """
+    prepared = prepare_houses(read_table(spark, base_dir, "house_sales"))
+    if choose is not None:
+        kept = {KEY, LABEL, *choose(prepared)}
+        prepared = prepared.select([c for c in prepared.columns if c in kept])
+    return distinct_by_key(prepared, KEY)

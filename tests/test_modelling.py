@@ -204,6 +204,17 @@ def test_tuning_table(spark, small_dir):
     assert cv.avgMetrics[0] == pytest.approx(best["mean_rmse"], rel=1e-9)
 
 
+def test_rankings_read_only_their_columns(spark, small_dir):
+    for query, unread in ((ranking.top_correlations, "neighborhood"), (ranking.anova_categoricals, "lot_area")):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+        assert scans and all(unread + ":" not in line and "sale_price" in plan for line in scans)
+    whole = housing.prepared_sales(spark, small_dir)
+    part = housing.prepared_sales(spark, small_dir, lambda df: ["TotalArea", "neighborhood"])
+    assert part.columns == [c for c in whole.columns if c in ("id", "sale_price", "TotalArea", "neighborhood")]
+    assert sorted(part.collect()) == sorted(whole.select(part.columns).collect())
+
+
 def test_moments_of_folds_in_one_pass(spark):
     values = np.random.default_rng(1).normal(size=(500, 4)) * [1.0, 100.0, 0.01, 5.0] + 7
     rows = [(i % 3, Vectors.dense(v[:3]), float(v[3])) for i, v in enumerate(values)] + [(0, Vectors.dense([1, 2, 3]), None)]
