@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out so that every stretch of them has the sources' target weights."""
+    """Lay the documents out so that the sources keep their target weights for as long as each has documents left."""
     return mix_sources(docs)
 
 
