@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casaml.functions import scalar
 from casaml.functions.hashing import key_unit
+from casaml.operators import relational
 from casaml.operators.prepare import FeatureSpec
 from casaml.plans import features, housing
 from compare import assert_same_rows, duck
@@ -107,3 +108,23 @@ def test_unpivot_has_43_rows_per_id(spark, odd_dir):
     long = features.unpivot_categoricals(spark, odd_dir)
     per_id = long.groupBy("id").count().select(F.min("count"), F.max("count")).first()
     assert tuple(per_id) == (43, 43)
+
+
+def _wide(df):
+    return df.withColumns({f"c{i}": F.col("id") * i for i in range(relational.WIDE_ROW)})
+
+
+def test_wide_rows_without_copies_are_not_shuffled(spark):
+    rows = _wide(spark.range(0, 400, 1, 4)).withColumn("read_by", F.spark_partition_id())
+    found = relational.distinct_by_key(rows, "id").withColumn("now_in", F.spark_partition_id())
+    assert found.count() == 400
+    assert found.where("read_by <> now_in").count() == 0
+
+
+@pytest.mark.parametrize("slots", [1, 4, relational.REPEAT_SLOTS])
+def test_wide_distinct_compares_whole_rows(spark, monkeypatch, slots):
+    monkeypatch.setattr(relational, "REPEAT_SLOTS", slots)
+    made = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, None), (3, None), (None, "a"), (None, "a"), (None, "b"), (4, "d")]
+    rows = _wide(spark.createDataFrame(made, "id long, text string").repartition(3))
+    found = relational.distinct_by_key(rows, "id").select("id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(set(made), key=str)
