@@ -252,3 +252,22 @@ def test_integer_codes_are_not_trimmed(spark):
 
     df = spark.createDataFrame([("5",), ("5 ",), (" 7",), ("gd",), ("-3",), ("x",)], "v string")
     assert [r[0] for r in df.select(ordinal_code(F.col("v"), {"GD": 4})).collect()] == [5, None, None, 4, -3, None]
+
+
+def test_generation_reads_real_sales_once(spark, small_dir, tmp_path, monkeypatch):
+    from casaml.plans import csvrun
+    from casaml.sources import csv
+
+    fit, fitted_to = synth.copula_fit, []
+
+    def watched(df, *args, **kwargs):
+        fitted_to.append((df, df.storageLevel.useMemory))
+        return fit(df, *args, **kwargs)
+
+    monkeypatch.setattr(synth, "copula_fit", watched)
+    real = housing.load_sales(spark, small_dir)
+    synthesis.synthesize_job(spark, real, housing.KEY, 50, str(tmp_path / "generated"))
+    csv.csv_sink(real.select(csvrun.sales_fields().fieldNames()), str(tmp_path / "sales"))
+    csvrun.generate(spark, str(tmp_path / "sales"), str(tmp_path / "generated-csv"), 50)
+    assert [cached for _, cached in fitted_to] == [True, True]
+    assert not any(df.storageLevel.useMemory for df, _ in fitted_to)
