@@ -429,3 +429,30 @@ def test_exploration_report_sections(spark, small_dir):
     models_rows = [r for r in rows if r["section"] == "models"]
     assert len(models_rows) == 6 and {r["name"] for r in models_rows} == {"lasso", "tuned", "gbt"}
     assert all(r["value"] > 0.5 for r in models_rows if r["detail"].startswith("holdout"))
+
+
+def test_quartiles_come_from_counts_of_values(spark):
+    from casaml.operators.encoding import quartile_ranges
+    rows = [(float(i * i % 10_007), i % 4, None) for i in range(20_000)] + [(None, None, None)] * 50
+    df = spark.createDataFrame(rows, "wide double, few int, none double").repartition(3)
+    ordered = sorted(r[0] for r in rows if r[0] is not None)
+    exact = ordered[14_999] - ordered[4_999]
+    assert quartile_ranges(df, ["wide", "few", "none"], accuracy=100_000, chunk_rows=3_000) == {"wide": exact, "few": 2.0, "none": 0.0}
+    # With fewer points, each quartile may be off by so many ranks.
+    near = quartile_ranges(df, ["wide"], accuracy=200, chunk_rows=3_000)["wide"]
+    assert ordered[14_899] - ordered[5_099] <= near <= ordered[15_099] - ordered[4_899]
+
+
+def test_linear_models_see_what_the_encoders_make(spark, mid_dir):
+    """One pass over plain columns gives the model and the predictions that MLlib gets from encoded vectors."""
+    prepared = modelling.split_prepared_sales(spark, mid_dir)
+    train = prepared.where("split = 'train'")
+    encoders = modelling.fit_encoders(train, modelling.roles_for(prepared.drop("split")))
+    own = modelling.fit_linear_model(train, encoders)
+    usual = models.fit_elastic_net(encoders.transform(train), "sale_price")
+    assert own.coefficients.toArray() == pytest.approx(usual.coefficients.toArray(), rel=1e-6, abs=1e-6)
+    got = {r["id"]: r["prediction"] for r in modelling.predict(encoders, own, prepared).collect()}
+    want = {r["id"]: r["prediction"] for r in usual.transform(encoders.transform(prepared)).select("id", "prediction").collect()}
+    assert got == pytest.approx(want, rel=1e-7)
+    with pytest.raises(Exception, match="lot_area has no value"):
+        modelling.predict(encoders, own, prepared.withColumn("lot_area", F.lit(None).cast("int"))).select("prediction").collect()
