@@ -36,6 +36,10 @@ SLOT_BITS, LEARNER_BYTES = 20, 64_000_000
 SHARED_ORDERS = 2
 #: Steps of the map from mixed to final log-odds.
 LEVELS, REACH = 33, 8.0
+#: Texts in a slice at most, so that a text's place in it fits beside the six bytes of a gram in 64 bits.
+SLICE_TEXTS = 1 << 16
+#: A task counts short contexts of about so many grams at a time.
+PORTION = 8_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
 
@@ -62,22 +66,34 @@ def _heads(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
-def _slots(grams: np.ndarray, order: int, bit: int) -> np.ndarray:
-    """Where a context's counts for one of the next byte's bits are: hashed from its bytes and the bits before."""
-    symbol = grams >> np.uint64(40)
+def _hashed(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.uint64]:
+    """The context before each gram's last byte, multiplied for hashing, and the factor."""
     context = (grams & np.uint64((1 << 40) - 1)) >> np.uint64(8 * (ORDERS - order))
-    node = (symbol >> np.uint64(8 - bit)) | np.uint64(1 << bit)
-    keys = ((context << np.uint64(8)) | node) * np.uint64(0x9E3779B97F4A7C15 + 2 * order)
-    return ((keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    factor = np.uint64(0x9E3779B97F4A7C15 + 2 * order)
+    return (context << np.uint64(8)) * factor, factor
+
+
+def _slots(hashed: tuple[np.ndarray, np.uint64], node: np.ndarray) -> np.ndarray:
+    """Where a context's counts for one of the next byte's bits are: hashed from its bytes and the bits before."""
+    context, factor = hashed
+    keys = node * factor
+    keys += context
+    keys ^= keys >> np.uint64(31)
+    keys *= np.uint64(0xD6E8FEB86659FD93)
+    keys >>= np.uint64(64 - SLOT_BITS)
+    return keys.view(np.int64)
 
 
 def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3)))
 
 
-def _gate(inputs: np.ndarray) -> np.ndarray:
-    """The longest context that says something."""
-    return np.where(inputs.any(axis=1), ORDERS - np.argmax(inputs[:, ::-1] != 0, axis=1), 0)
+def _mixed(inputs: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest context that says something, and the sum of all contexts' log-odds with the weights for that case."""
+    gate = np.zeros(len(inputs[0]), np.int8)
+    for k, odds in enumerate(inputs):
+        gate[odds != 0] = k + 1
+    return gate, sum(odds * weights[:, k].take(gate) for k, odds in enumerate(inputs))
 
 
 def _level(odds: np.ndarray) -> np.ndarray:
@@ -104,24 +120,24 @@ class _Learner:
         times = np.diff(heads, append=len(grams)).astype(np.float32)
         grams = grams[heads]
         slope, bend = np.zeros_like(self.weights), np.zeros_like(self.curve)
+        symbol, hashed = grams >> np.uint64(40), [_hashed(grams, order + 1) for order in range(ORDERS)]
         for bit in range(8):
-            value = ((grams >> np.uint64(47 - bit)) & np.uint64(1)).astype(np.int64)
-            slots = [_slots(grams, order + 1, bit) for order in range(ORDERS)]
+            value = ((symbol >> np.uint64(7 - bit)) & np.uint64(1)).view(np.int64)
+            node = (symbol >> np.uint64(8 - bit)) | np.uint64(1 << bit)
+            slots = [_slots(context, node) for context in hashed]
             if self.seen:
-                inputs = np.stack([_odds(*self.counts[k].take(slots[k], axis=0).T) for k in range(ORDERS)], axis=1)
-                gate = _gate(inputs)
-                mixed = np.einsum("ij,ij->i", inputs, self.weights.astype(np.float32).take(gate, axis=0))
+                inputs = [_odds(*self.counts[k].take(slots[k], axis=0).T) for k in range(ORDERS)]
+                gate, mixed = _mixed(inputs, self.weights.astype(np.float32))
                 chance = _logistic(mixed)
-                self.map += np.bincount((gate * LEVELS + _level(mixed)) * 2 + value, times, self.map.size).reshape(self.map.shape)
+                self.map += np.bincount((gate * np.int64(LEVELS) + _level(mixed)) * 2 + value, times, self.map.size).reshape(self.map.shape)
                 error, spread = times * (value.astype(np.float32) - chance), times * chance * (1 - chance)
                 for g in range(1, ORDERS + 1):
                     own = np.flatnonzero(gate == g)
-                    x = inputs.take(own, axis=0)
-                    slope[g] += x.T @ error[own]
-                    bend[g] += (x * spread[own, None]).T @ x
+                    x = np.stack([odds.take(own) for odds in inputs])
+                    slope[g] += x @ error[own]
+                    bend[g] += (x * spread[own]) @ x.T
             for k in range(ORDERS):
-                flat = self.counts[k].reshape(-1)
-                np.add.at(flat, 2 * slots[k] + value, times)
+                np.add.at(self.counts[k].reshape(-1), 2 * slots[k] + value, times)
         # One Newton step a slice, ever smaller as evidence adds up.
         self.curve += bend
         self.weights += np.stack([np.linalg.solve(c, s) for c, s in zip(self.curve, slope)])
@@ -197,9 +213,7 @@ def _log10_chance(grams: np.ndarray, times: np.ndarray, model) -> np.ndarray:
             tables.append(_counted(_followed(grams, order), times))
     total = np.zeros(len(grams))
     for bit in range(8):
-        inputs = np.stack([odds[:, bit].take(row) for odds, row in tables], axis=1).astype(np.float32)
-        gate = _gate(inputs)
-        mixed = np.einsum("ij,ij->i", inputs, weights.take(gate, axis=0))
+        gate, mixed = _mixed([odds[:, bit].astype(np.float32).take(row) for odds, row in tables], weights)
         mixed = (mixed + levels[gate, _level(mixed)]) / 2
         total -= np.logaddexp(0, np.where((grams >> np.uint64(47 - bit)) & np.uint64(1), -mixed, mixed))
     return total / math.log(10)
@@ -211,18 +225,27 @@ def _groups(grams: np.ndarray, n_groups: int) -> np.ndarray:
     return (mix(context, context) % np.uint64(n_groups)).astype(np.int64)
 
 
+def _few(batches):
+    """The same texts, at most SLICE_TEXTS in a batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_TEXTS):
+            yield batch.slice(at, SLICE_TEXTS)
+
+
 def _sent(texts: DataFrame, n_groups: int) -> DataFrame:
     """For each slice of texts: its distinct grams by group, with how often training texts have them, and in group -1 the texts."""
 
     def run(batches):
         task = TaskContext.get().partitionId()
-        for i, batch in enumerate(slices(batches, "text", SLICE_BYTES)):
+        for i, batch in enumerate(slices(_few(batches), "text", SLICE_BYTES)):
             grams, sizes = _grams(batch)
-            known, known_times = np.unique(grams[np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes)], return_counts=True)
+            grams <<= np.uint64(1)
+            grams |= np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes)
             grams.sort()
-            grams = grams[_heads(grams)]
-            times = np.zeros(len(grams), np.int32)
-            times[np.searchsorted(grams, known)] = known_times
+            known = grams.astype(np.uint8) & np.uint8(1)
+            grams >>= np.uint64(1)
+            heads = _heads(grams)
+            grams, times = grams[heads], np.add.reduceat(known, heads, dtype=np.int32)
             group = _groups(grams, n_groups)
             order = np.argsort(group, kind="stable")
             heads = _heads(group[order])
@@ -246,13 +269,21 @@ def _received(n: list[int], data: list[bytes], times: list[bytes]) -> tuple[np.n
     return grams, np.bincount(back, found, len(grams)), back
 
 
+def _portions(batch: pa.RecordBatch):
+    """The slices' grams in a batch, about PORTION at a time: a batch can hold those of any number of slices."""
+    part = np.cumsum(batch.column("n").to_numpy()) // PORTION
+    for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(part)) + 1):
+        if len(rows):
+            yield batch.slice(rows[0], len(rows))
+
+
 def _shared_counts(sent: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For each of the short contexts' lengths: the contexts with a byte after them, sorted, and the log-odds of its bits."""
 
     def run(batches):
         for batch in batches:
-            if len(batch):
-                grams, times, _ = _received(*(batch.column(c).to_pylist() for c in ("n", "data", "times")))
+            for part in _portions(batch):
+                grams, times, _ = _received(*(part.column(c).to_pylist() for c in ("n", "data", "times")))
                 followed, back = np.unique(_followed(grams, SHARED_ORDERS), return_inverse=True)
                 yield pa.RecordBatch.from_pydict({"followed": followed.astype(np.int64), "times": np.bincount(back, times, len(followed))})
 
@@ -282,13 +313,19 @@ def _scored(texts: DataFrame, n_groups: int) -> DataFrame:
         rows = sorted(zip(table["grp"].to_pylist(), table["data"].to_pylist()))
         batch = pa.ipc.open_stream(rows[0][1]).read_next_batch()
         grams, sizes = _grams(batch)
-        order = np.argsort(grams).astype(np.int32 if len(grams) < 2**31 else np.int64)
+        # Sorted with the place of their text, grams need no way back to where they were.
+        grams <<= np.uint64(16)
+        grams |= np.repeat(np.arange(len(batch), dtype=np.uint64), sizes)
         grams.sort()
+        text = grams.astype(np.uint16)
+        grams >>= np.uint64(16)
         heads = _heads(grams)
-        chances, each = np.empty(len(heads), np.float32), np.empty(len(order))
+        chances = np.empty(len(heads), np.float32)
         chances[np.argsort(_groups(grams[heads], n_groups), kind="stable")] = np.frombuffer(b"".join(data for _, data in rows[1:]), np.float32)
-        each[order] = np.repeat(chances, np.diff(heads, append=len(grams)))
-        return pa.table({"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "score": np.bincount(np.repeat(np.arange(len(batch)), sizes), each, len(batch))})
+        each = np.repeat(chances, np.diff(heads, append=len(grams)))
+        del grams, heads
+        scores = np.bincount(text, each, len(batch))
+        return pa.table({"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "score": scores})
 
     predicted = strings.groupBy("grp").applyInArrow(predict, "slice long, grp int, data binary")
     return sent.where("grp < 0").select("slice", "grp", "data").union(predicted).groupBy("slice").applyInArrow(add, "doc_id long, tag int, score double")
@@ -303,11 +340,11 @@ def _word_sums(texts: DataFrame, n_groups: int) -> DataFrame:
 
     def send(batches):
         task = TaskContext.get().partitionId()
-        for i, batch in enumerate(slices(batches, "text", 3 * SLICE_BYTES)):
+        for i, batch in enumerate(slices(batches, "text", SLICE_BYTES)):
             data, offsets = utf8(batch.column("text"))
             starts, ends, first = word_spans(data, offsets)
             codes = span_codes(_LOWER[data], starts, ends)
-            doc = np.repeat(np.arange(len(batch)), np.diff(first))
+            doc = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(first))
             train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             order = np.argsort(codes)
             codes, doc = codes[order], doc[order]
@@ -318,7 +355,7 @@ def _word_sums(texts: DataFrame, n_groups: int) -> DataFrame:
             rows = []
             for g in np.unique(group):
                 own = np.flatnonzero(group == g)
-                postings = doc[np.repeat(heads[own], sizes[own]) + ragged(sizes[own])].astype(np.int32)
+                postings = doc[np.repeat(heads[own], sizes[own]) + ragged(sizes[own])]
                 rows.append((int(g), (task << 24) + i, len(batch), codes[heads[own]].tobytes(), known[own].tobytes(), sizes[own].astype(np.int32).tobytes(), pa.compress(postings, codec="zstd", asbytes=True), None))
             about = pa.table({c: batch.column(c) for c in ("doc_id", "tag", "held_out")}).append_column("n_words", pa.array(np.diff(first)))
             sink = pa.BufferOutputStream()

@@ -9,8 +9,10 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from casaml.llm import context_mixing
 from casaml.llm.context_mixing import document_scores, score_texts
 from casaml.llm.toxicity import Landmarks, document_toxicity, train_toxicity
 
@@ -52,6 +54,26 @@ def test_odd_texts(spark):
     assert score_texts(df.limit(0), "doc_id = 2").collect() == []
 
 
+def test_grams_of_many_slices_are_counted_in_portions():
+    sizes = [3_000_000] * 50 + [20_000_000, 10]
+    parts = list(context_mixing._portions(pa.RecordBatch.from_pydict({"n": pa.array(sizes, pa.int32())})))
+    assert [n for part in parts for n in part["n"].to_pylist()] == sizes
+    assert max(sum(part["n"].to_pylist()) for part in parts) <= 20_000_000 + context_mixing.PORTION
+    assert list(context_mixing._portions(pa.RecordBatch.from_pydict({"n": pa.array([], pa.int32())}))) == []
+
+
+def test_very_many_short_texts_in_a_batch(spark):
+    df = spark.range(70_000).selectExpr("id doc_id", "if(id % 2 = 0, 'ab', 'xyz') text").coalesce(1)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    try:
+        scores = {r.doc_id: round(r.score, 6) for r in score_texts(df, "doc_id % 5 = 1").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)
+    assert len(scores) == 70_000
+    assert [len({scores[i] for i in range(first, 70_000, 2)}) for first in (0, 1)] == [1, 1]
+
+
 def test_toxicity_on_held_out_texts(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
