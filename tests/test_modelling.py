@@ -456,3 +456,11 @@ def test_linear_models_see_what_the_encoders_make(spark, mid_dir):
     assert got == pytest.approx(want, rel=1e-7)
     with pytest.raises(Exception, match="lot_area has no value"):
         modelling.predict(encoders, own, prepared.withColumn("lot_area", F.lit(None).cast("int"))).select("prediction").collect()
+
+
+def test_compared_models_share_the_prepared_sales(spark, small_dir, monkeypatch):
+    prepared, calls = housing.prepared_sales, []
+    monkeypatch.setattr(housing, "prepared_sales", lambda *args: calls.append(args) or prepared(*args))
+    rows = modelling.compare_price_models(spark, small_dir).collect()
+    assert sorted((r["model"], r["split"]) for r in rows) == [(m, s) for m in ("gbt", "lasso", "tuned") for s in ("holdout", "train")]
+    assert len(calls) == 1
