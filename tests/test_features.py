@@ -121,6 +121,15 @@ def test_wide_rows_without_copies_are_not_shuffled(spark):
     assert found.where("read_by <> now_in").count() == 0
 
 
+def test_many_copies_leave_other_wide_rows_unshuffled(spark):
+    copied = F.when(F.col("id") < 40_000, F.array("id", "id")).otherwise(F.array("id"))
+    rows = _wide(spark.range(0, 240_000, 1, 4).select(F.explode(copied).alias("id"))).withColumn("read_by", F.spark_partition_id())
+    found = relational.distinct_by_key(rows, "id").withColumn("now_in", F.spark_partition_id())
+    total, moved = found.agg(F.count("id"), F.count_if((F.col("id") >= 40_000) & (F.col("read_by") != F.col("now_in")))).first()
+    assert total == 240_000
+    assert moved < 200
+
+
 @pytest.mark.parametrize("slots", [1, 4, relational.REPEAT_SLOTS])
 def test_wide_distinct_compares_whole_rows(spark, monkeypatch, slots):
     monkeypatch.setattr(relational, "REPEAT_SLOTS", slots)
