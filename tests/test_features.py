@@ -130,6 +130,13 @@ def test_many_copies_leave_other_wide_rows_unshuffled(spark):
     assert moved < 200
 
 
+def test_keys_of_wide_rows_are_counted_in_as_many_tasks_as_configured(spark):
+    found = relational.distinct_by_key(_wide(spark.range(1000)), "id")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert "hashpartitioning(id#" in (plan := found._jdf.queryExecution().toString())
+    assert f", {parts}), REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("slots", [1, 4, relational.REPEAT_SLOTS])
 def test_wide_distinct_compares_whole_rows(spark, monkeypatch, slots):
     monkeypatch.setattr(relational, "REPEAT_SLOTS", slots)
